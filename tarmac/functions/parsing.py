@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.util import as_col
 
-# A number with an optional sign and an optional plain decimal fraction: '12', '-3', '12.7', '.5'.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# A number with an optional sign and an optional plain decimal fraction ('12', '-3', '12.7', '.5'),
+# capturing the sign and the whole part; the lookahead demands at least one digit.
+_PLAIN_NUMBER = r"^(?<sign>[+-]?)(?=\.?[0-9])(?<whole>[0-9]*)(?:\.[0-9]*)?$"
 # A wall-clock time HH:mm:ss with hour 00-23.
 _CLOCK_HMS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 # A wall-clock time HHmm with hour 00-23.
@@ -27,11 +28,10 @@ def lenient_int(col: str | Column) -> Column:
     ``'1e2'`` and values outside the int range give NULL.
     """
     text = F.trim(as_col(col))
-    sign = F.regexp_extract(text, r"^[+-]?", 0)
-    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    return F.when(
-        text.rlike(_PLAIN_NUMBER), F.concat(sign, F.lit("0"), whole).try_cast("int")
-    ).cast("int")
+    # One regex pass: a plain number is rewritten to its sign, a leading 0 and its whole part
+    # ('-12.7' -> '-012', '.5' -> '0'); any other text is left as it is and fails the cast.
+    whole = F.regexp_replace(text, _PLAIN_NUMBER, "${sign}0${whole}")
+    return whole.try_cast("int")
 
 
 def iso_date_prefix(col: str | Column) -> Column:
