@@ -13,6 +13,8 @@ the files is exactly the fields used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,13 +87,14 @@ def from_api_names(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{api}`").alias(name) for name, api in REPORT_FIELDS.items()])
 
 
-def prepare_reports(raw: DataFrame) -> DataFrame:
+def prepare_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The clean table: parse, drop incomplete rows, clean names, add calendar columns.
 
     Fields are first given their report names, cast leniently, and the clock is attached to
     the report date as a timestamp without time zone. Rows with any of the ten fields NULL are
     dropped; repeats are kept. Spaces are removed from the names (``0 - 520 cm`` ->
     ``0-520cm``) and year, month, day, weekday (1 = Sunday) and hour (0-23) are added.
+    Columns named in ``keep`` are carried through unchanged after the clean columns.
     """
     report_date = iso_date_prefix("report_date")
     typed = raw.select(
@@ -99,9 +102,10 @@ def prepare_reports(raw: DataFrame) -> DataFrame:
         report_date.alias(REPORT_FIELDS["report_date"]),
         at_clock(report_date, "time_period_ending").alias(REPORT_FIELDS["time_period_ending"]),
         *[lenient_int(c).alias(REPORT_FIELDS[c]) for c in INT_FIELDS],
+        *keep,
     )
-    clean = sanitize_names(drop_incomplete(typed))
-    return expand_calendar(clean, "ReportDate", "TimePeriodEnding").select(*CLEAN_COLUMNS)
+    clean = sanitize_names(drop_incomplete(typed, list(REPORT_FIELDS.values())))
+    return expand_calendar(clean, "ReportDate", "TimePeriodEnding").select(*CLEAN_COLUMNS, *keep)
 
 
 def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
