@@ -145,14 +145,18 @@ SELECT site_name, {DUCK_DATE} AS report_date,
 FROM sensor_reports
 """
 
-CLEAN_READINGS_SQL = f"""
+
+def clean_readings_sql(table: str = "sensor_reports", keep: str = "") -> str:
+    """DuckDB form of :func:`prepare_reports` over ``table``; ``keep`` lists extra columns to carry."""
+    extra = f", {keep}" if keep else ""
+    return f"""
 SELECT "SiteName", "ReportDate", "TimePeriodEnding", "TimeInterval", "0-520cm", "521-660cm",
        "661-1160cm", "1160+cm", "TotalVolume", "Avgmph",
        CAST(year("ReportDate") AS INTEGER) AS "ReportDateYear",
        CAST(month("ReportDate") AS INTEGER) AS "ReportDateMonth",
        CAST(day("ReportDate") AS INTEGER) AS "ReportDateDay",
        CAST(dayofweek("ReportDate") + 1 AS INTEGER) AS "ReportDateWeekday",
-       CAST(hour("TimePeriodEnding") AS INTEGER) AS "TimePeriodEndingHour"
+       CAST(hour("TimePeriodEnding") AS INTEGER) AS "TimePeriodEndingHour"{extra}
 FROM (
   SELECT site_name AS "SiteName", {DUCK_DATE} AS "ReportDate",
          CASE WHEN {DUCK_CLOCK_OK} THEN {DUCK_DATE} + CAST(time_period_ending AS TIME) END AS "TimePeriodEnding",
@@ -162,11 +166,14 @@ FROM (
          {duck_int("count_661_1160_cm")} AS "661-1160cm",
          {duck_int("count_over_1160_cm")} AS "1160+cm",
          {duck_int("total_volume")} AS "TotalVolume",
-         {duck_int("avg_mph")} AS "Avgmph"
-  FROM sensor_reports
+         {duck_int("avg_mph")} AS "Avgmph"{extra}
+  FROM {table}
 ) t
 WHERE "SiteName" IS NOT NULL AND "ReportDate" IS NOT NULL AND "TimePeriodEnding" IS NOT NULL
   AND "TimeInterval" IS NOT NULL AND "0-520cm" IS NOT NULL AND "521-660cm" IS NOT NULL
   AND "661-1160cm" IS NOT NULL AND "1160+cm" IS NOT NULL AND "TotalVolume" IS NOT NULL
   AND "Avgmph" IS NOT NULL
 """
+
+
+CLEAN_READINGS_SQL = clean_readings_sql()
