@@ -16,6 +16,7 @@ from tarmac.operators.summaries import pivot_sum, rank_within, summarize, top_k
 from tarmac.plans.readings import (
     CLEAN_BANDS,
     CLEAN_READINGS_SQL,
+    DUCK_DATE,
     TYPED_READINGS_SQL,
     clean_readings,
     duck_int,
@@ -483,3 +484,37 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 READINGS_DEDUP_SQL = "SELECT DISTINCT * FROM sensor_reports"
+
+LENGTH_VOLUME_BY_MONTH_SQL = f"""
+SELECT "ReportDateMonth", CAST(sum("0-520cm") AS BIGINT) AS "0-520cm", CAST(sum("521-660cm") AS BIGINT) AS "521-660cm",
+       CAST(sum("661-1160cm") AS BIGINT) AS "661-1160cm", CAST(sum("1160+cm") AS BIGINT) AS "1160+cm"
+FROM ({CLEAN_READINGS_SQL}) c GROUP BY 1 ORDER BY 1
+"""
+
+LENGTH_MEAN_BY_HOUR_SQL = f"""
+SELECT "TimePeriodEndingHour", avg("0-520cm") AS "0-520cm", avg("521-660cm") AS "521-660cm",
+       avg("661-1160cm") AS "661-1160cm", avg("1160+cm") AS "1160+cm"
+FROM ({CLEAN_READINGS_SQL}) c GROUP BY 1 ORDER BY 1
+"""
+
+BUSIEST_WEEKDAYS_SQL = f"""
+SELECT strftime(report_date, '%a') AS "Weekday", CAST(sum(total_volume) AS BIGINT) AS "TotalVolume"
+FROM ({TYPED_READINGS_SQL}) t GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1
+"""
+
+SENSOR_QUALITY_BY_FILE_SQL = f"""
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE count_0_520_cm IS NULL AND count_521_660_cm IS NULL AND count_661_1160_cm IS NULL
+                        AND count_over_1160_cm IS NULL AND total_volume IS NULL AND avg_mph IS NULL) AS blank_rows,
+       count(*) FILTER (WHERE total_volume IS NULL) AS null_total_rows,
+       count(*) FILTER (WHERE avg_mph IS NULL AND total_volume IS NOT NULL) AS missing_speed_rows,
+       count(*) FILTER (WHERE report_date IS NULL) AS bad_date_rows,
+       count(*) FILTER (WHERE site_name IS NOT NULL AND report_date IS NOT NULL AND clock_ok AND time_interval IS NOT NULL
+                        AND count_0_520_cm IS NOT NULL AND count_521_660_cm IS NOT NULL AND count_661_1160_cm IS NOT NULL
+                        AND count_over_1160_cm IS NOT NULL AND total_volume IS NOT NULL AND avg_mph IS NOT NULL) AS clean_rows
+FROM (SELECT source_file, site_name, {DUCK_DATE} AS report_date,
+             coalesce(regexp_matches(time_period_ending, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$'), false) AS clock_ok,
+             {", ".join(f"{duck_int(c)} AS {c}" for c in _MEASURES)}
+      FROM sensor_reports) t
+GROUP BY 1
+"""

@@ -40,3 +40,12 @@ def stream_origin_delay_totals(
     return latest_per_key(spark, f"{out}/updates", ["origin"]).select(
         "origin", "flights", "late_flights", "total_delay"
     )
+
+
+# --- Reference SQL (DuckDB) used by the tests ---------------------------------------------------
+
+STREAM_ORIGIN_DELAY_TOTALS_SQL = """
+SELECT origin, count(*) AS flights, count(*) FILTER (WHERE delay > 15) AS late_flights,
+       CAST(sum(delay) AS BIGINT) AS total_delay
+FROM flights GROUP BY 1
+"""

@@ -13,11 +13,6 @@ from tarmac.streaming import readings as stream_readings
 from tests.compare import assert_same_rows
 from tests.conftest import duck_connection
 
-ORIGIN_TOTALS_SQL = """
-SELECT origin, count(*) AS flights, count(*) FILTER (WHERE delay > 15) AS late_flights,
-       CAST(sum(delay) AS BIGINT) AS total_delay
-FROM flights GROUP BY 1
-"""
 
 
 def land_in_parts(source_dir: str, target_dir: str, name: str, parts: int, first: int | None = None) -> None:
@@ -44,7 +39,7 @@ def test_origin_totals_match_whole_table_across_batches_and_restart(spark, table
     stream_flights.stream_origin_delay_totals(spark, landed, out, max_files=1)
     land_in_parts(tables_dir, landed, "flights", 5)
     got = stream_flights.stream_origin_delay_totals(spark, landed, out, max_files=1)
-    assert_same_rows(got, duck.sql(ORIGIN_TOTALS_SQL).fetchall())
+    assert_same_rows(got, duck.sql(stream_flights.STREAM_ORIGIN_DELAY_TOTALS_SQL).fetchall())
 
 
 def test_site_hourly_volume_matches_whole_table_and_sets_late_rows_aside(spark, tables_dir, landed, tmp_path):

@@ -26,6 +26,10 @@ CASES = [
     (traffic.band_total_mismatch, traffic.BAND_TOTAL_MISMATCH_SQL, False),
     (traffic.late_readings_by_month, traffic.LATE_READINGS_BY_MONTH_SQL, True),
     (traffic.readings_dedup, traffic.READINGS_DEDUP_SQL, False),
+    (traffic.length_volume_by_month, traffic.LENGTH_VOLUME_BY_MONTH_SQL, True),
+    (traffic.length_mean_by_hour, traffic.LENGTH_MEAN_BY_HOUR_SQL, True),
+    (traffic.busiest_weekdays, traffic.BUSIEST_WEEKDAYS_SQL, True),
+    (traffic.sensor_quality_by_file, traffic.SENSOR_QUALITY_BY_FILE_SQL, False),
     (readings.sensor_reports_typed, readings.TYPED_READINGS_SQL, False),
     (readings.sensor_reports_prepare, readings.CLEAN_READINGS_SQL, False),
 ]
