@@ -28,10 +28,11 @@ def lenient_int(col: str | Column) -> Column:
     ``'1e2'`` and values outside the int range give NULL.
     """
     text = F.trim(as_col(col))
-    # One regex pass: a plain number is rewritten to its sign, a leading 0 and its whole part
-    # ('-12.7' -> '-012', '.5' -> '0'); any other text is left as it is and fails the cast.
+    # Whole numbers, the usual case, cast directly. Only text with a '.' goes through the
+    # regex, which rewrites a plain number to its sign, a leading 0 and its whole part
+    # ('-12.7' -> '-012', '.5' -> '0') and leaves anything else to fail the cast.
     whole = F.regexp_replace(text, _PLAIN_NUMBER, "${sign}0${whole}")
-    return whole.try_cast("int")
+    return F.coalesce(text.try_cast("int"), F.when(F.instr(text, ".") > 0, whole.try_cast("int")))
 
 
 def iso_date_prefix(col: str | Column) -> Column:
