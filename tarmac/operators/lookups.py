@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.columns import prefix_columns
+from tarmac.session import materialize
 
 # Largest dimension, in rows, that is shipped whole to every task instead of shuffling the facts.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -21,13 +22,20 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 JoinKeys = Sequence[str] | Sequence[tuple[str, str]] | Mapping[str, str]
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, save: bool = False
+) -> DataFrame:
     """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the table is large.
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the table is a scan.
+    A table computed from the facts (an aggregate over them) is first saved to the shared
+    checkpoint folder with ``save``: the check and the join then read the saved copy instead
+    of computing it twice.
     """
     if max_rows <= 0:
         return dim
+    if save:
+        dim = materialize(dim)
     size = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if size <= max_rows else dim
 

@@ -60,10 +60,12 @@ def denormalized(tables: dict[str, DataFrame]) -> DataFrame:
     Delays look up routes on both codes, codes on origin = IATA and states on the code's
     State. Plain equality: NULL never matches and repeated dimension keys multiply rows.
     """
+    # Routes come from the facts themselves: save them once, then check their size.
+    routes = bounded_broadcast(tables["routes"], save=True)
     wide = denormalize(
         tables["delays"],
         [
-            (tables["routes"], ["origin", "destination"]),
+            (routes, ["origin", "destination"]),
             (tables["codes"], [("origin", "IATA")]),
             (tables["states"], ["State"]),
         ],

@@ -21,7 +21,6 @@ from tarmac.operators.lookups import bounded_broadcast
 from tarmac.plans.flights import LATE_MINUTES, flights_table
 from tarmac.plans.readings import clean_readings
 from tarmac.plans.traffic import with_site
-from tarmac.session import materialize
 
 # Readings before this date train the forecast; later ones test it.
 FORECAST_SPLIT = "2020-07-01"
@@ -44,8 +43,7 @@ def fit_volume_forecast(train: DataFrame) -> dict[str, DataFrame]:
     after a size check; the weekday-hour and month factors have at most 7 x 24 and 12 rows by
     construction and are broadcast as they are.
     """
-    site_hour = materialize(train.groupBy("site", "hour").agg(F.avg("y").alias("base")))
-    site_hour = bounded_broadcast(site_hour)
+    site_hour = bounded_broadcast(train.groupBy("site", "hour").agg(F.avg("y").alias("base")), save=True)
     with_base = train.join(site_hour, ["site", "hour"])
     weekday = with_base.groupBy("weekday", "hour").agg(
         (F.sum("y") / F.sum("base")).alias("weekday_factor")
