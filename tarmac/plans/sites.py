@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.lookups import bounded_broadcast
-from tarmac.plans.readings import clean_readings
+from tarmac.plans.readings import CLEAN_READINGS_SQL, clean_readings
 from tarmac.plans.traffic import with_site
 from tarmac.session import read_table
 
@@ -124,3 +124,10 @@ SELECT site_id, status, valid_from, lead(valid_from) OVER (PARTITION BY site_id
        lead(valid_from) OVER (PARTITION BY site_id ORDER BY valid_from) IS NULL AS is_current
 FROM p
 """
+
+SITE_VOLUME_WITH_LOCATION_SQL = f"""
+SELECT t.site, d.site_id, d.latitude, d.longitude, d.status, t.total_volume
+FROM (SELECT trim("SiteName") AS site, CAST(sum("TotalVolume") AS BIGINT) AS total_volume
+      FROM ({CLEAN_READINGS_SQL}) c GROUP BY 1) t
+LEFT JOIN ({SITE_DIRECTORY_SQL}) d ON t.site = d.name
+"""

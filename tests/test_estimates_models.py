@@ -80,7 +80,7 @@ def test_volume_forecast_beats_the_site_hour_mean(spark, tables_dir, duck):
 
 def test_delay_risk_model_ranks_late_flights(spark):
     # The smallest table set leaves under a thousand test flights, too few to learn from;
-    # the model is judged on the next scale up.
+    # the model is evaluated on the next scale up.
     folder = os.path.join(data_root(), "sf0.01")
     row = models.delay_risk_model(spark, folder).collect()[0]
     examples = duck_connection(folder).sql("SELECT count(*) FROM flights WHERE delay IS NOT NULL").fetchall()[0][0]

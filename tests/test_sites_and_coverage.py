@@ -10,6 +10,7 @@ from tests.compare import assert_matches_sql
 CASES = [
     (sites.site_directory, sites.SITE_DIRECTORY_SQL, False),
     (sites.site_status_history, sites.SITE_STATUS_HISTORY_SQL, False),
+    (sites.site_volume_with_location, sites.SITE_VOLUME_WITH_LOCATION_SQL, False),
     (coverage.site_day_coverage, coverage.SITE_DAY_COVERAGE_SQL, False),
     (coverage.sensor_outage_runs, coverage.SENSOR_OUTAGE_RUNS_SQL, False),
     (coverage.rolling_7day_site_volume, coverage.ROLLING_7DAY_SITE_VOLUME_SQL, False),
