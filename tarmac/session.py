@@ -2,24 +2,33 @@
 
 Jobs that save intermediate tables or keep streaming state write them under the folder the
 cluster names in ``spark.checkpoint.dir``: it is shared by all executors, so a lost executor
-never takes saved work with it. Nothing here falls back to a machine-local folder.
+never takes saved work with it. Only a local-mode session, which is a single machine, gets a
+scratch folder when it names none.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A session running in local mode is one machine, so when it names no folder a fresh local
+    scratch folder is set as its checkpoint folder. On a cluster the setting is required.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: jobs that save intermediate tables need a shared folder"
     )

@@ -29,17 +29,22 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     micro-batch); a table stored as one file is picked out of its folder by name.
     """
     path = table_path(tables_dir, name)
-    batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    if single:
+    if _is_local_file(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
 
 
+def _is_local_file(path: str) -> bool:
+    """Whether ``path`` is a single file on the local file system (tables on cluster storage
+    are folders of files)."""
+    if "://" in path and not path.startswith("file:"):
+        return False
+    return os.path.isfile(path.removeprefix("file://").removeprefix("file:"))
+
+
 def batch_folder(out_dir: str, batch_id: int) -> str:
     return f"{out_dir.rstrip('/')}/batch_id={batch_id}"
 

@@ -124,10 +124,10 @@ def stream_readings_dedup(
             .withColumn("date_bucket", F.pmod(F.xxhash64("report_date"), F.lit(DATE_BUCKETS)))
         )
         fresh = earliest
-        if batch_id > 0 and _exists(spark, published):
+        previous = _published(spark, published) if batch_id > 0 else None
+        if previous is not None:
             seen = (
-                spark.read.parquet(published)
-                .filter(F.col("batch_id") < batch_id)
+                previous.filter(F.col("batch_id") < batch_id)
                 .join(earliest.select("date_bucket").distinct(), "date_bucket", "left_semi")
                 .select("site", "report_date", "slot")
             )
@@ -147,13 +147,19 @@ def stream_readings_dedup(
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything has been published to ``path`` yet."""
+# Layout of the published readings, read back without touching file footers.
+PUBLISHED_SCHEMA = (
+    "site string, report_date string, slot string, total_volume string, source_file string, "
+    "ingested_at timestamp_ntz, date_bucket bigint, batch_id int"
+)
+
+
+def _published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The readings published so far, or None before the first publish."""
     try:
-        spark.read.parquet(path).schema
+        return spark.read.schema(PUBLISHED_SCHEMA).parquet(path)
     except AnalysisException:
-        return False
-    return True
+        return None
 
 
 # --- Reference SQL (DuckDB) used by the tests ---------------------------------------------------
