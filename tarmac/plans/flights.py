@@ -128,17 +128,18 @@ def denormalize_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_airport_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes used by flights, per role, that equal no airport code exactly, with flight counts.
 
-    Flights are first reduced to one row per (role, code) with its count, so the anti-join
-    against the airport codes only sees distinct codes.
+    One scan turns each flight into its two (role, code) pairs, which are counted with partial
+    aggregation, so the anti-join against the airport codes only sees distinct codes.
     """
     flights = flights_table(spark, tables_dir)
+    pairs = flights.select(
+        F.expr("stack(2, 'origin', origin, 'destination', destination) AS (role, code)")
+    )
+    counted = pairs.groupBy("role", "code").agg(F.count(F.lit(1)).alias("flights"))
     codes = bounded_broadcast(airports_table(spark, tables_dir).select("IATA").distinct())
-    parts = []
-    for role in ("origin", "destination"):
-        counted = flights.groupBy(F.col(role).alias("code")).agg(F.count(F.lit(1)).alias("flights"))
-        missing = counted.join(codes, counted["code"] == codes["IATA"], "left_anti")
-        parts.append(missing.select(F.lit(role).alias("role"), "code", "flights"))
-    return parts[0].unionByName(parts[1])
+    return counted.join(codes, counted["code"] == codes["IATA"], "left_anti").select(
+        "role", "code", "flights"
+    )
 
 
 def route_distance_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

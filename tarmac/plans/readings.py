@@ -82,11 +82,6 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def from_api_names(df: DataFrame) -> DataFrame:
-    """Rows carrying the API's field names (``Site Name``, ..) renamed to the landed-table names."""
-    return df.select(*[F.col(f"`{api}`").alias(name) for name, api in REPORT_FIELDS.items()])
-
-
 def prepare_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The clean table: parse, drop incomplete rows, clean names, add calendar columns.
 
