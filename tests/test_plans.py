@@ -34,3 +34,33 @@ def test_partitioned_clean_table_prunes_partitions(spark, tables_dir):
     assert "PartitionFilters: [isnotnull(ReportDateMonth" in plan
     months = {r.ReportDateMonth for r in saved.select("ReportDateMonth").distinct().collect()}
     assert months == {r.ReportDateMonth for r in traffic.volume_by_month(spark, tables_dir).collect()}
+
+
+def test_airport_lookups_never_shuffle_the_flights(spark, tables_dir):
+    from tarmac.plans import flights
+
+    airports = flights.airports_table(spark, tables_dir)
+    wide = flights.with_airports(flights.flights_table(spark, tables_dir), airports)
+    plan = plan_text(wide)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    denorm = plan_text(flights.denormalize_flights(spark, tables_dir))
+    assert denorm.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in denorm
+
+
+def test_top_k_does_not_sort_the_whole_input(spark, tables_dir):
+    from tarmac.plans import flights
+
+    plan = plan_text(flights.top_routes_by_flights(spark, tables_dir))
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_site_hour_statistics_are_broadcast_to_the_readings(spark, tables_dir):
+    from tarmac.plans import coverage
+
+    plan = plan_text(coverage.reading_anomaly_flags(spark, tables_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reports_aggregate_partially_before_the_shuffle(spark, tables_dir):
+    plan = plan_text(traffic.site_monthly_rank(spark, tables_dir))
+    assert "partial_sum" in plan
