@@ -46,6 +46,11 @@ def blank_to_null(col: str | Column) -> Column:
     return F.when(c != "", c)
 
 
+def is_clock(col: str | Column) -> Column:
+    """Whether the text is a valid ``HH:mm:ss`` clock (hour 00-23)."""
+    return as_col(col).rlike(_CLOCK_HMS)
+
+
 def clock_hour(col: str | Column) -> Column:
     """Hour 0-23 of an ``HH:mm:ss`` clock string, NULL when the text is not a valid clock."""
     c = as_col(col)

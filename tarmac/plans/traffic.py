@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.calendar import expand_calendar_named, weekday_name
-from tarmac.functions.parsing import clock_hour_1_to_24, iso_date_prefix, lenient_int
+from tarmac.functions.parsing import clock_hour_1_to_24, is_clock, iso_date_prefix, lenient_int
 from tarmac.operators.summaries import pivot_sum, rank_within, summarize, top_k
 from tarmac.plans.readings import (
+    BAND_FIELDS,
     CLEAN_BANDS,
     CLEAN_READINGS_SQL,
     DUCK_DATE,
+    INT_FIELDS,
     TYPED_READINGS_SQL,
     clean_readings,
     duck_int,
@@ -140,11 +142,9 @@ def monthly_clean_vs_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = sensor_reports(spark, tables_dir)
     typed = typed_readings(raw)
-    complete = F.col("site_name").isNotNull()
-    for c in typed.columns[1:]:
+    complete = is_clock("time_period_ending")
+    for c in typed.columns:
         complete = complete & F.col(c).isNotNull()
-    clock_ok = F.col("time_period_ending").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
-    complete = complete & clock_ok
     return (
         typed.groupBy(F.month("report_date").alias("month"))
         .agg(
@@ -292,17 +292,13 @@ def sensor_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("site_name"),
         iso_date_prefix("report_date").alias("report_date"),
         F.col("time_period_ending"),
-        *[lenient_int(c).alias(c) for c in _MEASURES],
+        *[lenient_int(c).alias(c) for c in INT_FIELDS],
     )
-    measures = [F.col(c).isNull() for c in ["count_0_520_cm", "count_521_660_cm",
-                                            "count_661_1160_cm", "count_over_1160_cm",
-                                            "total_volume", "avg_mph"]]
-    blank = measures[0]
-    for m in measures[1:]:
-        blank = blank & m
-    clock_ok = F.col("time_period_ending").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
-    clean = F.col("site_name").isNotNull() & F.col("report_date").isNotNull() & clock_ok
-    for c in _MEASURES:
+    blank = F.lit(True)
+    for c in [*BAND_FIELDS, "total_volume", "avg_mph"]:
+        blank = blank & F.col(c).isNull()
+    clean = F.col("site_name").isNotNull() & F.col("report_date").isNotNull() & is_clock("time_period_ending")
+    for c in INT_FIELDS:
         clean = clean & F.col(c).isNotNull()
 
     def count_if(cond):
@@ -320,17 +316,6 @@ def sensor_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_MEASURES = [
-    "time_interval",
-    "count_0_520_cm",
-    "count_521_660_cm",
-    "count_661_1160_cm",
-    "count_over_1160_cm",
-    "total_volume",
-    "avg_mph",
-]
-
-
 def late_readings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report month: readings, readings landed more than 7 days after their date, worst lag in days."""
     raw = sensor_reports(spark, tables_dir)
@@ -514,7 +499,7 @@ SELECT source_file, count(*) AS rows,
                         AND count_over_1160_cm IS NOT NULL AND total_volume IS NOT NULL AND avg_mph IS NOT NULL) AS clean_rows
 FROM (SELECT source_file, site_name, {DUCK_DATE} AS report_date,
              coalesce(regexp_matches(time_period_ending, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$'), false) AS clock_ok,
-             {", ".join(f"{duck_int(c)} AS {c}" for c in _MEASURES)}
+             {", ".join(f"{duck_int(c)} AS {c}" for c in INT_FIELDS)}
       FROM sensor_reports) t
 GROUP BY 1
 """
