@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tarmac.functions import calendar, parsing
 from tarmac.operators import columns, lookups, modeling
