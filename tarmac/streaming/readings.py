@@ -19,10 +19,12 @@ from tarmac.streaming.incremental import (
 DATE_BUCKETS = 64
 # Readings landing more than this long after their slot are late.
 LATENESS = "7 days"
-# Watermark delay on the hour windows: the lateness limit plus a day for readings whose slot
-# lies ahead of their landing time. Windows older than this behind the newest are closed and
-# their state released.
-WINDOW_WATERMARK = "8 days"
+# Watermark time is the window start, but never more than this after the reading landed, so
+# a reading stamped in the future cannot push the watermark ahead.
+AHEAD_CAP = "1 day"
+# Watermark delay: lateness limit + window length + the cap above, with an hour to spare. An
+# on-time reading is never older than the watermark, and state of older windows is released.
+WINDOW_WATERMARK = "8 days 2 hours"
 
 
 def hourly_volume_updates(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,16 +46,17 @@ def hourly_volume_updates(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     window_start = F.col("ReportDate").cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.col("TimePeriodEndingHour")
     )
-    # Watermarks need a zoned timestamp: a zoned copy of the window start, determined by it,
-    # drives state release and never reaches the output.
+    # The watermark needs a zoned timestamp. It is the window start capped at landing time
+    # plus a day; readings of one window can differ in it only when some were stamped ahead of
+    # their landing, and such parts are kept apart and added up when the result is read.
+    capped = F.least(window_start, F.col("ingested_at") + F.expr(f"INTERVAL {AHEAD_CAP}"))
     on_time = clean.filter(~late_rule).withColumns(
-        {"window_start": window_start, "_event": window_start.cast("timestamp")}
+        {"window_start": window_start, "event": capped.cast("timestamp")}
     )
     totals = (
-        on_time.withWatermark("_event", WINDOW_WATERMARK)
-        .groupBy("site", "window_start", "_event")
+        on_time.withWatermark("event", WINDOW_WATERMARK)
+        .groupBy("site", "window_start", "event")
         .agg(F.sum("TotalVolume").alias("total_volume"), F.count(F.lit(1)).alias("readings"))
-        .drop("_event")
     )
     return totals, clean.filter(late_rule)
 
@@ -65,7 +68,7 @@ def stream_site_hourly_volume(
 
     Two queries share the source: the late rows go to ``<out>/late`` through the file sink,
     and the hourly totals are aggregated with state bounded by the watermark and published
-    per micro-batch to ``<out>/updates``. The final totals are each window's last update.
+    per micro-batch to ``<out>/updates``. The final totals add up each window's last updates.
     """
     out = out_dir or new_work_dir(spark, "site-hourly-volume")
     totals, late = hourly_volume_updates(stream_table(spark, tables_dir, "sensor_reports", max_files))
@@ -80,8 +83,9 @@ def stream_site_hourly_volume(
     run_available(
         totals.writeStream.outputMode("update").foreachBatch(publish), f"{out}/checkpoint-totals"
     )
-    return latest_per_key(spark, f"{out}/updates", ["site", "window_start"]).select(
-        "site", "window_start", "total_volume", "readings"
+    parts = latest_per_key(spark, f"{out}/updates", ["site", "window_start", "event"])
+    return parts.groupBy("site", "window_start").agg(
+        F.sum("total_volume").alias("total_volume"), F.sum("readings").alias("readings")
     )
 
 

@@ -62,3 +62,38 @@ def test_readings_dedup_emits_each_key_once_with_its_first_arrival(spark, tables
     got = stream_readings.stream_readings_dedup(spark, landed, out, max_files=1)
     keys = got.select("site", "report_date", "slot", "ingested_at")
     assert_same_rows(keys, duck.sql(stream_readings.STREAM_READINGS_DEDUP_KEYS_SQL).fetchall())
+
+
+def test_reading_stamped_in_the_future_does_not_drop_later_ones(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    fields = [
+        "site_name", "report_date", "time_period_ending", "time_interval", "count_0_520_cm",
+        "count_521_660_cm", "count_661_1160_cm", "count_over_1160_cm", "total_volume", "avg_mph",
+        "spare_1", "spare_2", "source_file",
+    ]
+
+    def reading(day, slot_end, total, landed):
+        # Made-up readings: one site, bands 1/1/1/total-3, speed 50.
+        values = ["9/1", f"{day}T00:00:00", slot_end, "3", "1", "1", "1", str(total - 3), str(total), "50", None, None, "f"]
+        return dict(zip(fields, values), ingested_at=landed)
+
+    batches = [
+        [reading("2031-05-01", "00:59:00", 10, dt.datetime(2020, 1, 1, 1))],
+        [reading("2020-01-01", "00:59:00", 20, dt.datetime(2020, 1, 1, 2)),
+         reading("2020-01-01", "00:44:00", 30, dt.datetime(2020, 1, 1, 3))],
+    ]
+    folder = tmp_path / "tables" / "sensor_reports.parquet"
+    folder.mkdir(parents=True)
+    schema = pa.schema([(f, pa.string()) for f in fields] + [("ingested_at", pa.timestamp("us"))])
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), folder / f"part-{i:05d}.parquet")
+    got = stream_readings.stream_site_hourly_volume(
+        spark, str(tmp_path / "tables"), str(tmp_path / "out"), max_files=1
+    )
+    assert_same_rows(
+        got,
+        [("9/1", dt.datetime(2031, 5, 1, 0), 10, 1), ("9/1", dt.datetime(2020, 1, 1, 0), 50, 2)],
+    )
