@@ -12,30 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.lookups import bounded_broadcast
+from tarmac.operators.lookups import DEFAULT_BROADCAST_ROWS
 from tarmac.session import materialize
 
 
-def shortest_legs(edges: DataFrame, src: str, dst: str, start: str) -> DataFrame:
+def shortest_legs(
+    edges: DataFrame, src: str, dst: str, start: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Nodes reachable from ``start`` with the fewest hops to each (``node``, ``hops``); ``start`` has 0.
 
     Runs one round per hop until no new node is found, so the number of rounds is the
-    largest hop count plus one whatever the size of the graph.
+    largest hop count plus one whatever the size of the graph. Each round counts the nodes it
+    found; those counts decide whether the frontier and the reached set are small enough to
+    broadcast, without a separate size check.
     """
     spark = edges.sparkSession
     links = materialize(
         edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
     )
     reached = materialize(spark.createDataFrame([(start, 0)], "node string, hops int"))
-    frontier = reached
+    frontier, frontier_size, reached_size = reached, 1, 1
     hops = 0
+
+    def small(df: DataFrame, size: int) -> DataFrame:
+        return F.broadcast(df) if size <= max_broadcast_rows else df
+
     while True:
         hops += 1
-        step = frontier.select(F.col("node").alias("src"))
-        found = links.join(bounded_broadcast(step), "src").select(F.col("dst").alias("node")).distinct()
-        fresh = found.join(bounded_broadcast(reached.select("node")), "node", "left_anti")
+        step = small(frontier.select(F.col("node").alias("src")), frontier_size)
+        found = links.join(step, "src").select(F.col("dst").alias("node")).distinct()
+        fresh = found.join(small(reached.select("node"), reached_size), "node", "left_anti")
         fresh = materialize(fresh.withColumn("hops", F.lit(hops)))
-        if fresh.isEmpty():
+        fresh_size = fresh.count()
+        if fresh_size == 0:
             return reached
         reached = materialize(reached.unionByName(fresh))
-        frontier = fresh
+        frontier, frontier_size = fresh, fresh_size
+        reached_size += fresh_size
