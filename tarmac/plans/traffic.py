@@ -267,6 +267,43 @@ def peak_hour_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# An hour is congested when its mean speed is below this share of the site's mean speed
+# while its mean volume is above the site's mean volume.
+CONGESTED_SPEED_SHARE = 0.9
+
+
+def congested_hours_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the hours of day whose mean speed is well below the site's usual speed while
+    their mean volume is above the site's usual volume.
+
+    Both levels are grouped aggregates (per site and hour, then per site from those sums), so
+    a busy site is never gathered in one task; the per-site figures join back by site.
+    """
+    clean = with_site(clean_readings(spark, tables_dir))
+    hourly = clean.groupBy("site", F.col("TimePeriodEndingHour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("Avgmph").alias("_mph"),
+        F.sum("TotalVolume").alias("_vol"),
+    )
+    site = hourly.groupBy("site").agg(
+        (F.sum("_mph") / F.sum("readings")).alias("site_mean_mph"),
+        (F.sum("_vol") / F.sum("readings")).alias("site_mean_volume"),
+    )
+    joined = hourly.join(site, "site").select(
+        "site",
+        "hour",
+        (F.col("_mph") / F.col("readings")).alias("mean_mph"),
+        (F.col("_vol") / F.col("readings")).alias("mean_volume"),
+        "site_mean_mph",
+        "site_mean_volume",
+        "readings",
+    )
+    return joined.filter(
+        (F.col("mean_mph") < F.lit(CONGESTED_SPEED_SHARE) * F.col("site_mean_mph"))
+        & (F.col("mean_volume") > F.col("site_mean_volume"))
+    )
+
+
 def band_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean readings whose total differs from the sum of the four length bands."""
     clean = clean_readings(spark, tables_dir)
@@ -503,3 +540,14 @@ FROM (SELECT source_file, site_name, {DUCK_DATE} AS report_date,
       FROM sensor_reports) t
 GROUP BY 1
 """
+
+CONGESTED_HOURS_BY_SITE_SQL = f"""
+WITH c AS (SELECT trim("SiteName") AS site, "TimePeriodEndingHour" AS hour, "Avgmph", "TotalVolume"
+           FROM ({CLEAN_READINGS_SQL}) x),
+h AS (SELECT site, hour, count(*) AS readings, avg("Avgmph") AS mean_mph, avg("TotalVolume") AS mean_volume
+      FROM c GROUP BY 1, 2),
+s AS (SELECT site, avg("Avgmph") AS site_mean_mph, avg("TotalVolume") AS site_mean_volume FROM c GROUP BY 1)
+SELECT h.site, h.hour, h.mean_mph, h.mean_volume, s.site_mean_mph, s.site_mean_volume, h.readings
+FROM h JOIN s ON h.site = s.site
+WHERE h.mean_mph < 0.9 * s.site_mean_mph AND h.mean_volume > s.site_mean_volume
+"""

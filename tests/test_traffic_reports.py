@@ -30,6 +30,7 @@ CASES = [
     (traffic.length_mean_by_hour, traffic.LENGTH_MEAN_BY_HOUR_SQL, True),
     (traffic.busiest_weekdays, traffic.BUSIEST_WEEKDAYS_SQL, True),
     (traffic.sensor_quality_by_file, traffic.SENSOR_QUALITY_BY_FILE_SQL, False),
+    (traffic.congested_hours_by_site, traffic.CONGESTED_HOURS_BY_SITE_SQL, False),
     (readings.sensor_reports_typed, readings.TYPED_READINGS_SQL, False),
     (readings.sensor_reports_prepare, readings.CLEAN_READINGS_SQL, False),
 ]
