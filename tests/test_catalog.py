@@ -39,3 +39,26 @@ def test_lifecycle_reports_state_and_repeats(spark, tables_dir, duck):
     ]
     for _ in range(2):
         assert_same_rows(catalog_jobs.catalog_database_lifecycle(spark, tables_dir, "lifecycle_test"), expected, ordered=True)
+
+
+def test_catalog_operations_keep_their_guards(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tarmac.sources import catalog
+
+    catalog.create_database(spark, "guards_test", str(tmp_path / "db"))
+    catalog.create_table(spark, "guards_test.t", {"name": "VARCHAR(3)"})
+    catalog.create_table(spark, "guards_test.t", {"name": "VARCHAR(3)"})
+    with pytest.raises(AnalysisException):
+        catalog.create_table(spark, "guards_test.t", {"name": "VARCHAR(3)"}, if_not_exists=False)
+    with pytest.raises(Exception):
+        catalog.insert_rows(spark.createDataFrame([("abcd",)], "name string"), "guards_test.t", {"name": "VARCHAR(3)"})
+    assert catalog.table_rows(spark, "guards_test.t") == 0
+    with pytest.raises(AnalysisException):
+        catalog.drop_database(spark, "guards_test")
+    catalog.drop_table(spark, "guards_test.t")
+    catalog.drop_table(spark, "guards_test.t")
+    assert catalog.table_rows(spark, "guards_test.t") is None
+    catalog.drop_database(spark, "guards_test")
+    assert not spark.catalog.databaseExists("guards_test")
