@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
 from tarmac.plans import estimates, flights, models
 from tarmac.plans.readings import CLEAN_READINGS_SQL
 from tests.conftest import data_root, duck_connection
 
 
-def test_sampled_monthly_volume_is_reproducible_and_within_bound(spark, tables_dir, duck):
+@pytest.mark.parametrize("which", ["regular", "odd"])
+def test_sampled_monthly_volume_is_reproducible_and_within_bound(spark, tables_dir, duck, odd_dir, odd_duck, which):
+    tables_dir, duck = (tables_dir, duck) if which == "regular" else (odd_dir, odd_duck)
     got = estimates.sampled_monthly_volume(spark, tables_dir)
     first = sorted(got.collect())
     assert first == sorted(estimates.sampled_monthly_volume(spark, tables_dir).collect())
@@ -27,7 +31,9 @@ def test_sampled_monthly_volume_is_reproducible_and_within_bound(spark, tables_d
         assert abs(row.estimated_total - float(total)) <= 4 * math.sqrt(19 * squares)
 
 
-def test_quantiles_are_values_near_their_exact_rank(spark, tables_dir, duck):
+@pytest.mark.parametrize("which", ["regular", "odd"])
+def test_quantiles_are_values_near_their_exact_rank(spark, tables_dir, duck, odd_dir, odd_duck, which):
+    tables_dir, duck = (tables_dir, duck) if which == "regular" else (odd_dir, odd_duck)
     got = estimates.approx_volume_quantiles_by_hour(spark, tables_dir).collect()
     values = {}
     for hour, v in duck.sql(f'SELECT "TimePeriodEndingHour", "TotalVolume" FROM ({CLEAN_READINGS_SQL}) c').fetchall():
