@@ -119,3 +119,17 @@ def test_dependency_conflicts_list_distinct_values(spark):
     )
     got = modeling.dependency_conflicts(df, ["origin", "destination"], "distance", "distances", "flights")
     assert_same_rows(got, [("A", "B", (10, 12), 4)])
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.sampled_from(["A", "B", "C", "D", "a", "A "])), min_size=1, max_size=40),
+    st.sets(st.sampled_from(["A", "B", "C", "Z"]), max_size=4),
+)
+def test_lookup_on_a_unique_key_keeps_every_fact_once(spark, codes, dim_codes):
+    fact = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "id int, code string")
+    dim = spark.createDataFrame([(c, c.lower()) for c in sorted(dim_codes)], "IATA string, city string")
+    got = lookups.lookup(fact, dim, [("code", "IATA")]).select("id", "city").collect()
+    assert sorted(r.id for r in got) == list(range(len(codes)))
+    expected = {i: (c.lower() if c in dim_codes else None) for i, c in enumerate(codes)}
+    assert {r.id: r.city for r in got} == expected
