@@ -63,4 +63,5 @@ def materialize(df: DataFrame) -> DataFrame:
     Used between the rounds of iterative jobs so that plans stay short and a lost executor
     only costs the current round.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
