@@ -24,6 +24,8 @@ from tarmac.llm.pairing import fixed_width, forest, in_blocks, units
 from tarmac.llm.words import find_words, mix, shingles, slices
 from tarmac.session import materialize, read_table
 
+#: Signatures are small, so units of work on them may hold more documents than units on texts.
+SIGNATURES_PER_BLOCK = 2048
 COORDINATES = 64
 POSTED = 12
 AGREE = 36
@@ -178,7 +180,7 @@ def near_duplicates(
         .filter("id = rep")
         .select("id", "signature", F.posexplode("posts").alias("coordinate", "post"))
     )
-    candidates = in_blocks(single, "post", "id").mapInArrow(_agreeing, "a bigint, b bigint")
+    candidates = in_blocks(single, "post", "id", SIGNATURES_PER_BLOCK).mapInArrow(_agreeing, "a bigint, b bigint")
     groups = components(candidates).select(F.col("node").alias("id"), F.col("component").alias("group"))
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).alias("text")).join(groups, "id")
     links = in_blocks(texts, "group", "id").mapInArrow(_similar(size, percent), "a bigint, b bigint")
