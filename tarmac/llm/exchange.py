@@ -9,8 +9,6 @@ blocks and shards as shuffle partitions, so the usual setting bounds their size.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,15 +37,6 @@ def unpack(data: bytes | pa.Scalar, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    """``pack``, compressed: for answers, which are saved before they are read."""
-    return zlib.compress(pack(values), 1)
-
-
-def unsqueeze(data: pa.Scalar, dtype: type) -> np.ndarray:
-    return unpack(zlib.decompress(data.as_buffer()), dtype)
-
-
 def shard_cuts(keys: np.ndarray, parts: int) -> np.ndarray:
     """Bounds of the shards in ascending 64-bit keys, each shard an equal range of keys."""
     shard = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)

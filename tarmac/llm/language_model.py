@@ -19,14 +19,12 @@ from tarmac.llm.exchange import (
     pack,
     parts_of,
     shard_cuts,
-    squeeze,
     unpack,
-    unsqueeze,
     with_block,
 )
 from tarmac.llm.ngram_trie import Trie, restore
 from tarmac.llm.words import find_words, mix, slices
-from tarmac.session import materialize, read_table
+from tarmac.session import read_table
 
 #: Part of a probability that word pairs decide, where the word before is known.
 PAIR_SHARE = 0.4
@@ -74,16 +72,16 @@ def _answer(messages: pa.Table) -> pa.Table:
     seen = pair_counts > 0
     levels = Trie(keys[seen], pair_counts[seen]).find(keys)
     out, word_at, pair_at = [], 0, 0
-    for row, (own_words, own_pairs) in enumerate(zip(words, pairs, strict=True)):
+    for own_words, own_pairs in zip(words, pairs, strict=True):
         theirs = word_place[word_at : word_at + len(own_words)]
         asked = pair_place[pair_at : pair_at + len(own_pairs)]
         word_at, pair_at = word_at + len(own_words), pair_at + len(own_pairs)
         out.append(
             {
-                "known": squeeze(word_counts[theirs]),
-                "levels": squeeze(levels[asked]),
-                "types": int((word_counts > 0).sum()) if row == 0 else 0,
-                "tokens": int(word_counts.sum()) if row == 0 else 0,
+                "known": pack(word_counts[theirs]),
+                "levels": pack(levels[asked]),
+                "types": int((word_counts > 0).sum()),
+                "tokens": int(word_counts.sum()),
             }
         )
     answers = pa.Table.from_pylist(out)
@@ -108,11 +106,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text:
         word_counts = np.bincount(block.word_of, trained, len(block.words)).astype(np.uint32)
         pair_counts = np.bincount(block.pair_of, trained, len(block.pairs)).astype(np.uint32)
         out = []
-        for shard in range(parts):
+        for shard in range(parts):  # asked even for nothing, since its totals come with the answer
             words = slice(block.word_cuts[shard], block.word_cuts[shard + 1])
             pairs = block.pair_order[block.pair_cuts[shard] : block.pair_cuts[shard + 1]]
-            if words.start == words.stop and not len(pairs):
-                continue
             row = {"block": table["_block"][0].as_py(), "shard": shard}
             row |= {"words": pack(block.words[words]), "word_counts": pack(word_counts[words])}
             out.append(row | {"pairs": pack(block.pairs[pairs]), "pair_counts": pack(pair_counts[pairs])})
@@ -121,23 +117,20 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text:
     binary = ["words", "word_counts", "pairs", "pair_counts"]
     message = pa.schema([("block", pa.int32()), ("shard", pa.int32()), *[(name, pa.binary()) for name in binary]])
     messages = blocks.applyInArrow(send, "block int, shard int, " + ", ".join(f"{name} binary" for name in binary))
-    answers = materialize(
-        messages.groupBy("shard").applyInArrow(
-            _answer,
-            "block int, shard int, known binary, levels binary, types bigint, tokens bigint",
-        )
+    answers = messages.groupBy("shard").applyInArrow(
+        _answer, "block int, shard int, known binary, levels binary, types bigint, tokens bigint"
     )
-    types, total = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(only_array(table[text]), parts)
         known = np.zeros(len(block.words), np.int64)
         levels = np.zeros(len(block.pairs), np.uint8)
+        types, total = (sum(replies[name].to_pylist()) for name in ("types", "tokens"))
         for row in range(len(replies)):
             shard = replies["shard"][row].as_py()
-            known[block.word_cuts[shard] : block.word_cuts[shard + 1]] = unsqueeze(replies["known"][row], np.int64)
+            known[block.word_cuts[shard] : block.word_cuts[shard + 1]] = unpack(replies["known"][row], np.int64)
             pairs = block.pair_order[block.pair_cuts[shard] : block.pair_cuts[shard + 1]]
-            levels[pairs] = unsqueeze(replies["levels"][row], np.uint8)
+            levels[pairs] = unpack(replies["levels"][row], np.uint8)
         known[np.searchsorted(block.words, BEGIN)] = known[np.searchsorted(block.words, END)]
         token = known[block.word_of]
         single = (token + 1) / (total + types + 1)
@@ -159,7 +152,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text:
     numbers = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     kinds = dict(dealt.dtypes)
     schema = docs.sparkSession.createDataFrame([], f"`{id_col}` {kinds[id_col]}, held_out boolean, {numbers}").schema
-    return blocks.cogroup(answers.drop("types", "tokens").groupBy("block")).applyInArrow(score, schema)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
