@@ -14,11 +14,25 @@ from tarmac.llm import byte_bpe, language, mixing, near_duplicates, repeated_pas
 from tarmac.session import new_work_dir, read_table
 
 
+USED = ["doc_id", "text", "lang", "source"]
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The columns that stages use; all others in ``rest``, so that no result can clash with them."""
+    others = [F.col(name) for name in docs.columns if name not in USED]
+    return docs.select(*USED, F.struct(F.lit(0).alias("_"), *others).alias("rest"))
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The original columns in their order, undoing ``set_aside``."""
+    return docs.select(*[F.col(name) if name in USED else F.col("rest")[name].alias(name) for name in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with text in a language, which ``lang`` then names; null texts and those without letters go."""
     samples = language.labelled_sample(docs, "doc_id", "text", "lang", passages=64, chars=320)
-    known = language.identify(docs, samples).filter(F.col("lang_pred") != language.UNDETERMINED)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    known = language.identify(set_aside(docs), samples).filter(F.col("lang_pred") != language.UNDETERMINED)
+    return restored(known.withColumn("lang", F.col("lang_pred")), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +49,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses nothing keeps its text as it is.
     """
-    cut = repeated_passages.remove_repeats(docs)
+    cut = repeated_passages.remove_repeats(set_aside(docs))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     left = cut.filter("n_removed < n_words or n_words = 0").withColumn("text", text)
-    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return restored(left, docs.columns).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample in which large sources, languages and topics weigh less than in the documents."""
-    return mixing.mix(docs).filter("sampled").select(*docs.columns)
+    return restored(mixing.mix(set_aside(docs)).filter("sampled"), docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

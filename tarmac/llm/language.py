@@ -91,20 +91,21 @@ class CrossParser:
         self.classes[used] = np.arange(len(used))
         self.classes[256] = len(used) + 1  # padding after a text's end
         self.width = len(used) + 2
-        tables, self.roots, base = [], [], 0
+        tables, self.starts, base = [], [], 0
         for text in data:
             moves = suffix_automaton(text)
-            self.roots.append(base)
-            root = np.full(self.width, base * 2 + 1)  # a byte seen nowhere is a phrase of its own
+            new = base + len(moves)  # a state in which every byte begins a phrase
+            self.starts.append(new)
+            root = np.full(self.width, new * 2 + 1)  # a byte seen nowhere is a phrase of its own
             for byte, target in moves[0].items():
                 root[self.classes[byte]] = (base + target) * 2 + 1
-            table = np.tile(root, (len(moves), 1))
+            table = np.tile(root, (len(moves) + 1, 1))
             for state, out in enumerate(moves):
                 for byte, target in out.items():
                     table[state, self.classes[byte]] = (base + target) * 2
-            table[:, -1] = (base + np.arange(len(moves))) * 2
+            table[:, -1] = (base + np.arange(len(table))) * 2
             tables.append(table.astype(np.int32))
-            base += len(moves)
+            base += len(table)
         self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
 
     def phrases(self, texts: pa.Array) -> np.ndarray:
@@ -117,8 +118,8 @@ class CrossParser:
         begin = bounds[:-1][owner] + nth * STRIP
         end = bounds[1:][owner]
         padded = np.concatenate([self.classes[raw], np.full(STRIP, self.width - 1)])
-        state = np.repeat(np.array(self.roots)[:, None], len(owner), axis=1)
-        count = np.ones(state.shape, dtype=np.int64)
+        state = np.repeat(np.array(self.starts)[:, None], len(owner), axis=1)
+        count = np.zeros(state.shape, dtype=np.int64)
         for step in range(STRIP):
             place = begin + step
             byte = np.where(place < end, padded[place], self.width - 1)

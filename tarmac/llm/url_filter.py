@@ -3,8 +3,9 @@
 A URL that a rule fits gets that rule's verdict. Any other is judged by its host. Trust starts
 at the hosts of allow rules and follows links, as in PageRank personalised to them: what a
 trusted host links to is likely good. Distrust starts at the hosts of block rules and follows
-links backwards: who links to a blocked host is likely bad. A host with more distrust than
-trust, and at least ``threshold`` of it, is blocked.
+links backwards: who links to a blocked host is likely bad. Only what links bring a host counts,
+since its rules speak for some of its paths alone. A host that gets more distrust than trust,
+and at least ``threshold`` of it, is blocked.
 """
 
 from __future__ import annotations
@@ -65,7 +66,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
     """``trust`` and ``distrust`` by host, spread from ``seeds`` (``host``, ``kind``) for ``rounds`` rounds.
 
     Each kind starts with a total of 1, shared evenly by its seeds. A host passes on ``damping``
-    of what it has, in equal parts; hosts that nothing reaches are absent.
+    of what it has, in equal parts. The result is what links bring in the last round; hosts that
+    they never reach are absent.
     """
     both = links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to")).union(
         links.select(F.lit("distrust"), "dst", "src")
@@ -75,12 +77,13 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
     shares = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("of"))
     start = materialize(seeds.join(shares, "kind").select("kind", "host", (1 / F.col("of")).alias("rank")))
     ranks = start
-    for _ in range(rounds):
+    for turn in range(rounds):
         moved = ranks.join(steps, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (F.col("rank") * damping / F.col("ways")).alias("rank")
         )
-        fresh = start.withColumn("rank", F.col("rank") * (1 - damping))
-        ranks = materialize(moved.union(fresh).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        if turn < rounds - 1:
+            moved = moved.union(start.withColumn("rank", F.col("rank") * (1 - damping)))
+        ranks = materialize(moved.groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
     return ranks.groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")]
     )
@@ -96,8 +99,8 @@ def judge(
 ) -> DataFrame:
     """``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of every page, repeated rows included.
 
-    A host is a seed of trust (distrust) if an allow (block) rule decides one of its pages. A
-    host that is no seed and has no links to follow is allowed, as are URLs without a host.
+    A host is a seed of trust (distrust) if an allow (block) rule decides one of its pages. URLs without a host, and hosts without links, are
+    allowed where no rule decides.
     """
     host, path = host_and_path(url)
     parts = pages.select(id_col, host.alias("host"), path.alias("path"))

@@ -44,6 +44,7 @@ def test_no_rows(no_docs):
 def test_group_larger_than_a_block(spark, monkeypatch):
     """Edited copies of one text, many of them only linked through others, in blocks of eight."""
     monkeypatch.setattr(pairing.in_blocks, "__defaults__", (8,))
+    monkeypatch.setattr(near_duplicates, "SIGNATURES_PER_BLOCK", 8)
     draw = random.Random(3)
     base = [f"w{i}" for i in range(120)]
     rows = []
