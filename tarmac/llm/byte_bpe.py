@@ -31,7 +31,7 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 
 #: Every byte as one printable character: itself where printable, else the next code point from 256.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]

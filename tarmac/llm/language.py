@@ -96,7 +96,7 @@ class CrossParser:
             moves = suffix_automaton(text)
             new = base + len(moves)  # a state in which every byte begins a phrase
             self.starts.append(new)
-            root = np.full(self.width, new * 2 + 1)  # a byte seen nowhere is a phrase of its own
+            root = np.full(self.width, new * 2 + 1, np.int32)  # a byte seen nowhere is a phrase of its own
             for byte, target in moves[0].items():
                 root[self.classes[byte]] = (base + target) * 2 + 1
             table = np.tile(root, (len(moves) + 1, 1))
@@ -104,7 +104,7 @@ class CrossParser:
                 for byte, target in out.items():
                     table[state, self.classes[byte]] = (base + target) * 2
             table[:, -1] = (base + np.arange(len(table))) * 2
-            tables.append(table.astype(np.int32))
+            tables.append(table)
             base += len(table)
         self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
 

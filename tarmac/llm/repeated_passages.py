@@ -23,18 +23,16 @@ WINDOW = 13
 _NO_ID = np.iinfo(np.int64).max
 
 
-def _windows(ids: pa.Array, texts: pa.Array, window: int) -> tuple[list[Words], np.ndarray, np.ndarray, np.ndarray]:
-    """Words of every slice of texts, and fingerprint, document and number of windows."""
+def _windows(ids: pa.Array, texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprint and document of every window, and the number of windows by text."""
     owners = ids.cast(pa.int64()).fill_null(_NO_ID).to_numpy()
-    found, prints, counts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    prints, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for start, stop in slices(texts):
-        words = find_words(texts.slice(start, stop - start))
-        keys, bounds = shingles(words, window)
-        found.append(words)
+        keys, bounds = shingles(find_words(texts.slice(start, stop - start)), window)
         prints.append(keys)
         counts.append(np.diff(bounds))
     counts = np.concatenate(counts)
-    return found, np.concatenate(prints), np.repeat(owners, counts), counts
+    return np.concatenate(prints), np.repeat(owners, counts), counts
 
 
 def _index(prints: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,8 +41,8 @@ def _index(prints: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarr
     ordered = prints[order]
     new = np.ones(len(order), dtype=bool)
     new[1:] = ordered[1:] != ordered[:-1]
-    place = np.empty(len(order), dtype=np.int64)
-    place[order] = np.cumsum(new) - 1
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
     heads = np.flatnonzero(new)
     first = np.minimum.reduceat(owners[order], heads) if len(heads) else owners
     return ordered[heads], first, place
@@ -111,7 +109,7 @@ def remove_repeats(
     names = [name for name in dealt.columns if name != "_block"]
 
     def send(table: pa.Table) -> pa.Table:
-        _, prints, owners, _ = _windows(only_array(table[id_col]), only_array(table[text]), window)
+        prints, owners, _ = _windows(only_array(table[id_col]), only_array(table[text]), window)
         keys, first, _ = _index(prints, owners)
         cuts = shard_cuts(keys, parts)
         shards = np.flatnonzero(np.diff(cuts))
@@ -124,7 +122,8 @@ def remove_repeats(
         return pa.table(columns, names=["block", "shard", "prints", "owners"])
 
     def parse(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found, prints, owners, counts = _windows(only_array(table[id_col]), only_array(table[text]), window)
+        texts = only_array(table[text])
+        prints, owners, counts = _windows(only_array(table[id_col]), texts, window)
         keys, first, place = _index(prints, owners)
         cuts = shard_cuts(keys, parts)
         for shard, earlier, documents in zip(*(answers[c] for c in ("shard", "earlier", "documents")), strict=True):
@@ -133,8 +132,10 @@ def remove_repeats(
             first[low:high][bits] = unpack(documents, np.int64)
         first = first[place]
         copied = first < owners
-        kept, removed, at = [pa.array([], pa.string())], [np.zeros(0, np.int64)], 0
-        for words in found:
+        kept, removed, n_words, at = [pa.array([], pa.string())], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        for start, stop in slices(texts):  # words are found again rather than held for the whole block
+            words = find_words(texts.slice(start, stop - start))
+            n_words.append(words.counts)
             n = np.maximum(words.counts - window + 1, 0)
             begins = np.repeat(words.bounds[:-1] - (np.cumsum(n) - n), n) + np.arange(n.sum())
             begins = begins[copied[at : at + len(begins)]]
@@ -145,8 +146,7 @@ def remove_repeats(
             kept.append(_kept_texts(words, keep))
             gone = np.concatenate([[0], np.cumsum(~keep)])
             removed.append(np.diff(gone[words.bounds]))
-        n_words = np.concatenate([np.zeros(0, np.int64), *[words.counts for words in found]])
-        new = [pa.array(n_words), pa.array(np.concatenate(removed)), pa.concat_arrays(kept)]
+        new = [pa.array(np.concatenate(n_words)), pa.array(np.concatenate(removed)), pa.concat_arrays(kept)]
         new.append(_factors(counts, copied, first, window))
         columns = [table[name] for name in names] + new
         return pa.table(columns, names=[*names, "n_words", "n_removed", "kept_text", "factors"])

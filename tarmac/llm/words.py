@@ -1,7 +1,7 @@
 """Word and shingle fingerprints of whole Arrow text columns, computed with numpy.
 
 A word is a run of bytes other than space and the controls 0x09-0x0D. Texts are hashed
-straight from the Arrow buffers, a few megabytes at a time, so memory stays bounded whatever
+straight from the Arrow buffers, half a megabyte at a time, so memory stays bounded whatever
 the batch size. Every fingerprint has 64 bits: two different sequences collide with
 probability 2**-64.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
