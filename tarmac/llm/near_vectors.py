@@ -104,8 +104,9 @@ def _links(least: float):
                     first.append(least_cell == cell[start])
                 once = np.concatenate(first)  # a pair that shares several cells counts in one of them
                 a, b = a[once] + start, b[once] + start
-                ends, others = np.concatenate([a, b]), np.concatenate([b, a])
-                out.append(np.stack([ids[ends], ids[ends], sizes[others]], axis=1))
+                ends, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+                added = np.bincount(place, np.concatenate([sizes[b], sizes[a]])).astype(np.int64)
+                out.append(np.stack([ids[ends], ids[ends], added], axis=1))
                 tree = np.array(forest(np.stack([ids[a], ids[b]], axis=1)), dtype=np.int64).reshape(-1, 2)
                 out.append(np.column_stack([tree, np.zeros(len(tree), np.int64)]))
             found = np.concatenate(out) if out else np.zeros((0, 3), np.int64)
