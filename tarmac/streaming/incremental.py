@@ -12,15 +12,13 @@ DataFrame.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import table_path
 
-BatchWriter = Callable[[DataFrame, int], None]
-
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Table ``name`` of ``tables_dir`` as a stream of its files in landing order.
@@ -54,6 +52,16 @@ def publish_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
 
+def read_published(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The rows that all batches so far have published; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(out_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def run_available(stream_writer, checkpoint: str) -> None:
     """Start a query on everything that has landed, wait for it, and raise if it failed."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -67,10 +75,3 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
     log = spark.read.parquet(out_dir)
     newest = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("batch_id").desc())
     return log.withColumn("_n", F.row_number().over(newest)).filter("_n = 1").drop("_n", "batch_id")
-
-
-def ensure_folder(path: str) -> str:
-    """Create a local output folder (no-op for other file systems, where writers create them)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path

@@ -1,64 +1,54 @@
-"""Streaming jobs over landing sensor readings: live hourly volume and first-arrival dedup."""
+"""Streaming jobs over landing sensor readings: live hourly volume and first-arrival dedup.
+
+Both jobs reduce each micro-batch on its own and publish the small result under the batch's id.
+What several batches know of a window or a reading is put together when the result is read. So
+the order in which files arrive doesn't matter, no batch reads what earlier ones published, and
+no state outlives its batch.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.readings import clean_readings_sql, prepare_reports
 from tarmac.session import new_work_dir
-from tarmac.streaming.incremental import (
-    latest_per_key,
-    publish_batch,
-    run_available,
-    stream_table,
-)
+from tarmac.streaming.incremental import publish_batch, read_published, run_available, stream_table
 
-# Hash buckets of the report date that partition the published readings.
-DATE_BUCKETS = 64
 # Readings landing more than this long after their slot are late.
 LATENESS = "7 days"
-# Watermark time is the window start, but never more than this after the reading landed, so
-# a reading stamped in the future cannot push the watermark ahead.
-AHEAD_CAP = "1 day"
-# Watermark delay: lateness limit + window length + the cap above, with an hour to spare. An
-# on-time reading is never older than the watermark, and state of older windows is released.
-WINDOW_WATERMARK = "8 days 2 hours"
+HOURLY_PARTS = "site string, window_start timestamp_ntz, total_volume bigint, readings bigint"
+ARRIVALS = (
+    "site string, report_date string, slot string, total_volume string, source_file string, "
+    "ingested_at timestamp_ntz"
+)
+READING_KEY = ["site", "report_date", "slot"]
 
 
-def hourly_volume_updates(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split streaming readings into on-time hourly site totals and late rows.
+def timed_readings(readings: DataFrame) -> DataFrame:
+    """Clean readings with their site and ``late``: landed over seven days after the end of their slot.
 
-    A reading is late when it landed more than seven days after the end of its slot; the
-    rule looks at each row alone, so which rows are late never depends on batch boundaries.
+    The rule looks at each row alone, so which rows are late never depends on batches.
     """
     clean = prepare_reports(readings, keep=["ingested_at", "source_file"]).select(
         F.trim("SiteName").alias("site"),
-        "ReportDate",
-        "TimePeriodEndingHour",
+        F.date_trunc("hour", "TimePeriodEnding").cast("timestamp_ntz").alias("window_start"),
         "TimePeriodEnding",
         "TotalVolume",
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
         "source_file",
     )
-    late_rule = F.col("ingested_at") > F.col("TimePeriodEnding") + F.expr(f"INTERVAL {LATENESS}")
-    window_start = F.col("ReportDate").cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.col("TimePeriodEndingHour")
-    )
-    # The watermark needs a zoned timestamp. It is the window start capped at landing time
-    # plus a day; readings of one window can differ in it only when some were stamped ahead of
-    # their landing, and such parts are kept apart and added up when the result is read.
-    capped = F.least(window_start, F.col("ingested_at") + F.expr(f"INTERVAL {AHEAD_CAP}"))
-    on_time = clean.filter(~late_rule).withColumns(
-        {"window_start": window_start, "event": capped.cast("timestamp")}
-    )
-    totals = (
-        on_time.withWatermark("event", WINDOW_WATERMARK)
-        .groupBy("site", "window_start", "event")
+    limit = F.col("TimePeriodEnding") + F.expr(f"INTERVAL {LATENESS}")
+    return clean.withColumn("late", F.coalesce(F.col("ingested_at") > limit, F.lit(False)))
+
+
+def hourly_totals(timed: DataFrame) -> DataFrame:
+    """Volume and number of on-time readings per site and hour."""
+    return (
+        timed.filter("not late")
+        .groupBy("site", "window_start")
         .agg(F.sum("TotalVolume").alias("total_volume"), F.count(F.lit(1)).alias("readings"))
     )
-    return totals, clean.filter(late_rule)
 
 
 def stream_site_hourly_volume(
@@ -66,26 +56,25 @@ def stream_site_hourly_volume(
 ) -> DataFrame:
     """Live hourly volume per site as readings land, late readings set aside; returns the final totals.
 
-    Two queries share the source: the late rows go to ``<out>/late`` through the file sink,
-    and the hourly totals are aggregated with state bounded by the watermark and published
-    per micro-batch to ``<out>/updates``. The final totals add up each window's last updates.
+    Each micro-batch is parsed once. Its late rows go to ``<out>/late`` and its hourly totals to
+    ``<out>/updates``; the result adds up the totals of all batches.
     """
     out = out_dir or new_work_dir(spark, "site-hourly-volume")
-    totals, late = hourly_volume_updates(stream_table(spark, tables_dir, "sensor_reports", max_files))
-    run_available(
-        late.writeStream.format("parquet").option("path", f"{out}/late").outputMode("append"),
-        f"{out}/checkpoint-late",
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, f"{out}/updates", batch_id)
-
-    run_available(
-        totals.writeStream.outputMode("update").foreachBatch(publish), f"{out}/checkpoint-totals"
-    )
-    parts = latest_per_key(spark, f"{out}/updates", ["site", "window_start", "event"])
-    return parts.groupBy("site", "window_start").agg(
-        F.sum("total_volume").alias("total_volume"), F.sum("readings").alias("readings")
+        timed = timed_readings(batch).persist()
+        try:
+            publish_batch(timed.filter("late").drop("late"), f"{out}/late", batch_id)
+            publish_batch(hourly_totals(timed), f"{out}/updates", batch_id)
+        finally:
+            timed.unpersist()
+
+    landing = stream_table(spark, tables_dir, "sensor_reports", max_files)
+    run_available(landing.writeStream.foreachBatch(publish), f"{out}/checkpoint")
+    return (
+        read_published(spark, f"{out}/updates", HOURLY_PARTS)
+        .groupBy("site", "window_start")
+        .agg(F.sum("total_volume").alias("total_volume"), F.sum("readings").alias("readings"))
     )
 
 
@@ -100,70 +89,35 @@ def reading_keys(readings: DataFrame) -> DataFrame:
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
     )
     complete = F.lit(True)
-    for k in ("site", "report_date", "slot"):
+    for k in READING_KEY:
         complete = complete & F.col(k).isNotNull() & (F.col(k) != "")
     return keyed.filter(complete)
 
 
+def earliest_arrivals(keyed: DataFrame) -> DataFrame:
+    """The row of each reading that landed first; of several at the same time any one."""
+    values = ["total_volume", "source_file", "ingested_at"]
+    first = F.min_by(F.struct(*values), F.coalesce("ingested_at", F.lit("9999-12-31").cast("timestamp_ntz")))
+    return keyed.groupBy(*READING_KEY).agg(first.alias("_first")).select(*READING_KEY, "_first.*")
+
+
 def stream_readings_dedup(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Pass each reading through once as readings land, keeping its earliest arrival.
+    """Each reading once, as it first landed, from readings that arrive in any order.
 
-    Each micro-batch keeps the earliest arrival of every key in the batch, drops keys already
-    published by earlier batches, and publishes the rest partitioned by a hash bucket of the
-    report date and by batch. The published rows are the seen-keys state: a batch only reads
-    the date buckets it touches, and a replayed batch replaces its own partitions, so nothing
-    is emitted twice.
+    Each micro-batch publishes the earliest arrival of every reading that it has. The published
+    rows are the record of readings seen; the result takes the earliest of each over all
+    batches, so a reading that an earlier batch has too, or a replayed batch, changes nothing.
     """
     out = out_dir or new_work_dir(spark, "readings-dedup")
-    published = f"{out}/published"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        first = Window.partitionBy("site", "report_date", "slot").orderBy("ingested_at")
-        earliest = (
-            batch.withColumn("_n", F.row_number().over(first))
-            .filter("_n = 1")
-            .drop("_n")
-            .withColumn("date_bucket", F.pmod(F.xxhash64("report_date"), F.lit(DATE_BUCKETS)))
-        )
-        fresh = earliest
-        previous = _published(spark, published) if batch_id > 0 else None
-        if previous is not None:
-            seen = (
-                previous.filter(F.col("batch_id") < batch_id)
-                .join(earliest.select("date_bucket").distinct(), "date_bucket", "left_semi")
-                .select("site", "report_date", "slot")
-            )
-            fresh = earliest.join(seen, ["site", "report_date", "slot"], "left_anti")
-        (
-            fresh.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_bucket", "batch_id")
-            .parquet(published)
-        )
+        publish_batch(earliest_arrivals(batch), f"{out}/published", batch_id)
 
     keyed = reading_keys(stream_table(spark, tables_dir, "sensor_reports", max_files))
     run_available(keyed.writeStream.foreachBatch(publish), f"{out}/checkpoint")
-    return spark.read.parquet(published).select(
-        "site", "report_date", "slot", "total_volume", "source_file", "ingested_at"
-    )
-
-
-# Layout of the published readings, read back without touching file footers.
-PUBLISHED_SCHEMA = (
-    "site string, report_date string, slot string, total_volume string, source_file string, "
-    "ingested_at timestamp_ntz, date_bucket bigint, batch_id int"
-)
-
-
-def _published(spark: SparkSession, path: str) -> DataFrame | None:
-    """The readings published so far, or None before the first publish."""
-    try:
-        return spark.read.schema(PUBLISHED_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
+    return earliest_arrivals(read_published(spark, f"{out}/published", ARRIVALS))
 
 
 # --- Reference SQL (DuckDB) used by the tests ---------------------------------------------------

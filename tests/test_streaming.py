@@ -42,26 +42,22 @@ def test_origin_totals_match_whole_table_across_batches_and_restart(spark, table
     assert_same_rows(got, duck.sql(stream_flights.STREAM_ORIGIN_DELAY_TOTALS_SQL).fetchall())
 
 
-def test_site_hourly_volume_matches_whole_table_and_sets_late_rows_aside(spark, tables_dir, landed, tmp_path):
-    out = str(tmp_path / "out")
-    land_in_parts(tables_dir, landed, "sensor_reports", 4, first=1)
-    stream_readings.stream_site_hourly_volume(spark, landed, out, max_files=1)
-    land_in_parts(tables_dir, landed, "sensor_reports", 4)
-    got = stream_readings.stream_site_hourly_volume(spark, landed, out, max_files=1)
-    con = duck_connection(tables_dir)
-    assert_same_rows(got, con.sql(stream_readings.STREAM_SITE_HOURLY_VOLUME_SQL).fetchall())
-    late = spark.read.parquet(f"{out}/late").count()
-    assert late > 0
-
-
-def test_readings_dedup_emits_each_key_once_with_its_first_arrival(spark, tables_dir, duck, landed, tmp_path):
-    out = str(tmp_path / "out")
-    land_in_parts(tables_dir, landed, "sensor_reports", 4, first=2)
-    stream_readings.stream_readings_dedup(spark, landed, out, max_files=1)
-    land_in_parts(tables_dir, landed, "sensor_reports", 4)
-    got = stream_readings.stream_readings_dedup(spark, landed, out, max_files=1)
-    keys = got.select("site", "report_date", "slot", "ingested_at")
-    assert_same_rows(keys, duck.sql(stream_readings.STREAM_READINGS_DEDUP_KEYS_SQL).fetchall())
+@pytest.mark.parametrize("parts", [1, 4])
+@pytest.mark.parametrize("tables", ["tables_dir", "odd_dir"])
+def test_reading_streams_match_the_whole_table(spark, request, tmp_path, tables, parts):
+    """In one batch or four, in landing order or not, with a stop and restart midway."""
+    source, landed = request.getfixturevalue(tables), str(tmp_path / "landed")
+    hourly, seen = str(tmp_path / "hourly"), str(tmp_path / "seen")
+    for first in (parts // 2, parts):
+        if first:
+            land_in_parts(source, landed, "sensor_reports", parts, first=first)
+            volume = stream_readings.stream_site_hourly_volume(spark, landed, hourly, max_files=1)
+            once = stream_readings.stream_readings_dedup(spark, landed, seen, max_files=1)
+    con = duck_connection(source)
+    assert_same_rows(volume, con.sql(stream_readings.STREAM_SITE_HOURLY_VOLUME_SQL).fetchall())
+    keys = once.select("site", "report_date", "slot", "ingested_at")
+    assert_same_rows(keys, con.sql(stream_readings.STREAM_READINGS_DEDUP_KEYS_SQL).fetchall())
+    assert spark.read.parquet(f"{hourly}/late").count() > 0
 
 
 def test_reading_stamped_in_the_future_does_not_drop_later_ones(spark, tmp_path):
