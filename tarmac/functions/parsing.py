@@ -25,9 +25,11 @@ def lenient_int(col: str | Column) -> Column:
     """Text to int the forgiving way: trim spaces, drop a plain decimal fraction, keep a sign.
 
     ``' 8 '`` gives 8, ``'12.7'`` 12, ``'-12.7'`` -12 and ``'.5'`` 0; ``''``, ``'n/a'``,
-    ``'1e2'`` and values outside the int range give NULL.
+    ``'1e2'``, text with a tab or line end and values outside the int range give NULL.
     """
-    text = F.trim(as_col(col))
+    # The cast would also trim tabs and line ends; such text doesn't begin or end like a number.
+    trimmed = F.trim(as_col(col))
+    text = F.when((trimmed >= "+") & (F.substring(trimmed, -1, 1) >= "."), trimmed)
     # Whole numbers, the usual case, cast directly. Only text with a '.' goes through the
     # regex, which rewrites a plain number to its sign, a leading 0 and its whole part
     # ('-12.7' -> '-012', '.5' -> '0') and leaves anything else to fail the cast.

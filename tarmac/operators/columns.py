@@ -15,13 +15,18 @@ from tarmac.functions.util import as_col
 
 
 def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; raises when a source column is missing or names would collide."""
-    missing = [c for c in mapping if c not in df.columns]
+    """Rename columns, whose present names match whatever their case, as in SQL.
+
+    Raises when a source column is missing or names would collide.
+    """
+    new_names = {old.lower(): new for old, new in mapping.items()}
+    present = {c.lower() for c in df.columns}
+    missing = [c for c in mapping if c.lower() not in present]
     if missing:
         raise ValueError(f"cannot rename missing columns: {missing}")
-    final = [mapping.get(c, c) for c in df.columns]
+    final = [new_names.get(c.lower(), c) for c in df.columns]
     _check_unique(final)
-    return df.withColumnsRenamed(dict(mapping))
+    return df.toDF(*final)
 
 
 def prefix_columns(df: DataFrame, prefix: str, cols: Iterable[str] | None = None) -> DataFrame:

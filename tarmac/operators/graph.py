@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.lookups import DEFAULT_BROADCAST_ROWS
 from tarmac.session import materialize
 
+# Most nodes of a frontier or reached set, one short code each, that are shipped to every task.
+DEFAULT_BROADCAST_ROWS = 500_000
+
 
 def shortest_legs(
     edges: DataFrame, src: str, dst: str, start: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS

@@ -1,8 +1,8 @@
 """Lookups of facts against dimension tables.
 
 Joins are plain equality joins, so NULL keys never match and a dimension key listed twice
-multiplies the fact row, exactly as in SQL. A dimension is broadcast only after its row count
-has been checked against a bound; otherwise Spark shuffles both sides, and adaptive execution
+multiplies the fact row, exactly as in SQL. A dimension is broadcast only after its size in
+bytes has been checked against a bound; otherwise Spark shuffles both sides, and adaptive execution
 splits skewed fact keys (such as a hub airport) across tasks.
 """
 
@@ -13,31 +13,35 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.util import quote
 from tarmac.operators.columns import prefix_columns
 from tarmac.session import materialize
 
-# Largest dimension, in rows, that is shipped whole to every task instead of shuffling the facts.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest dimension, in bytes, that is shipped whole to every task instead of shuffling the facts.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 JoinKeys = Sequence[str] | Sequence[tuple[str, str]] | Mapping[str, str]
 
 
-def bounded_broadcast(
-    dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, save: bool = False
-) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
+def size_in_bytes(df: DataFrame) -> int:
+    """Bytes of the values in ``df``, from one aggregate: text by its length, other values 16 each."""
+    text = [F.coalesce(F.octet_length(quote(c)), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    row = sum(text, F.lit(16 * len(df.columns)).cast("bigint"))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def bounded_broadcast(dim: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES, save: bool = False) -> DataFrame:
+    """Mark ``dim`` for broadcast when its values take at most ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the table is a scan.
     A table computed from the facts (an aggregate over them) is first saved to the shared
     checkpoint folder with ``save``: the check and the join then read the saved copy instead
     of computing it twice.
     """
-    if max_rows <= 0:
+    if max_bytes <= 0:
         return dim
     if save:
         dim = materialize(dim)
-    size = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if size <= max_rows else dim
+    return F.broadcast(dim) if size_in_bytes(dim) <= max_bytes else dim
 
 
 def _pairs(on: JoinKeys) -> list[tuple[str, str]]:
@@ -51,7 +55,7 @@ def lookup(
     dim: DataFrame,
     on: JoinKeys,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``dim`` to ``fact`` on ANDed equalities ``fact[a] == dim[b]``.
 
@@ -63,7 +67,7 @@ def lookup(
     clash = (set(fact.columns) & set(dim.columns)) - set(shared)
     if clash:
         raise ValueError(f"columns on both sides of the lookup: {sorted(clash)}")
-    right = bounded_broadcast(dim, max_broadcast_rows) if how in ("left", "inner") else dim
+    right = bounded_broadcast(dim, max_broadcast_bytes) if how in ("left", "inner") else dim
     if len(shared) == len(pairs):
         return fact.join(right, shared, how)
     f, d = fact.alias("_fact"), right.alias("_dim")
@@ -82,7 +86,7 @@ def lookup_roles(
     dim: DataFrame,
     key: str,
     roles: Mapping[str, str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Look one dimension up once per role, e.g. ``{'origin': 'origin', 'dest': 'destination'}``.
 
@@ -92,19 +96,19 @@ def lookup_roles(
     out = fact
     for prefix, fact_col in roles.items():
         role_dim = prefix_columns(dim, prefix)
-        out = lookup(out, role_dim, [(fact_col, f"{prefix}_{key}")], "left", max_broadcast_rows)
+        out = lookup(out, role_dim, [(fact_col, f"{prefix}_{key}")], "left", max_broadcast_bytes)
     return out
 
 
 def denormalize(
     fact: DataFrame,
     steps: Sequence[tuple[DataFrame, JoinKeys]],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Chain left lookups; a later step may join on a column brought in by an earlier one."""
     out = fact
     for dim, on in steps:
-        out = lookup(out, dim, on, "left", max_broadcast_rows)
+        out = lookup(out, dim, on, "left", max_broadcast_bytes)
     return out
 
 

@@ -31,12 +31,16 @@ def split_valid(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_persons(spark: SparkSession, staged: DataFrame, database: str) -> DataFrame:
-    """Create ``database.persons`` if absent, quarantine invalid rows, insert the rest, read the table back."""
+    """Create ``database.persons`` if absent, quarantine invalid rows, load the rest, read the table back.
+
+    A load replaces what an earlier one put into both tables. The persons come last and in one
+    write, so they are there whole or as before, and a load that failed is mended by the next.
+    """
     table = f"{database}.persons"
     create_table(spark, table, PERSONS_COLUMNS)
     valid, quarantined = split_valid(staged)
-    quarantined.write.mode("append").saveAsTable(qualified(f"{database}.persons_quarantine"))
-    insert_rows(valid, table, PERSONS_COLUMNS)
+    quarantined.write.mode("overwrite").saveAsTable(qualified(f"{database}.persons_quarantine"))
+    insert_rows(valid, table, PERSONS_COLUMNS, overwrite=True)
     return spark.table(qualified(table))
 
 

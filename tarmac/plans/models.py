@@ -21,6 +21,7 @@ from tarmac.operators.lookups import bounded_broadcast
 from tarmac.plans.flights import LATE_MINUTES, flights_table
 from tarmac.plans.readings import clean_readings
 from tarmac.plans.traffic import with_site
+from tarmac.session import materialize
 
 # Readings before this date train the forecast; later ones test it.
 FORECAST_SPLIT = "2020-07-01"
@@ -28,7 +29,7 @@ FORECAST_SPLIT = "2020-07-01"
 TRAIN_PERCENT = 80
 # L2 penalty of the delay-risk regression; keeps rarely seen airport codes from overfitting.
 REGULARIZATION = 0.03
-# Number of traffic-profile clusters (fewer when there are fewer sites).
+# Number of traffic-profile clusters; k-means returns fewer when fewer sites differ.
 PROFILE_CLUSTERS = 4
 
 
@@ -38,21 +39,25 @@ PROFILE_CLUSTERS = 4
 def fit_volume_forecast(train: DataFrame) -> dict[str, DataFrame]:
     """Fit a multiplicative forecast: site-hour mean x weekday-hour factor x month factor.
 
-    Each factor is a ratio of grouped sums over the training readings, so fitting is three
-    aggregates. The site-hour table (one row per site and hour) is saved once and broadcast
+    Each factor is a ratio of grouped sums. The readings are summed once, per site, hour,
+    weekday and month; all factors follow from that table. The site-hour table (one row per site and hour) is saved once and broadcast
     after a size check; the weekday-hour and month factors have at most 7 x 24 and 12 rows by
     construction and are broadcast as they are.
     """
-    site_hour = bounded_broadcast(train.groupBy("site", "hour").agg(F.avg("y").alias("base")), save=True)
-    with_base = train.join(site_hour, ["site", "hour"])
+    cells = materialize(
+        train.groupBy("site", "hour", "weekday", "month").agg(F.sum("y").alias("y"), F.count("y").alias("n"))
+    )
+    mean = F.sum("y") / F.sum("n")
+    site_hour = bounded_broadcast(cells.groupBy("site", "hour").agg(mean.alias("base")), save=True)
+    with_base = cells.join(site_hour, ["site", "hour"]).withColumn("expected", F.col("base") * F.col("n"))
     weekday = with_base.groupBy("weekday", "hour").agg(
-        (F.sum("y") / F.sum("base")).alias("weekday_factor")
+        (F.sum("y") / F.sum("expected")).alias("weekday_factor")
     )
     scaled = with_base.join(F.broadcast(weekday), ["weekday", "hour"]).withColumn(
-        "fitted", F.col("base") * F.col("weekday_factor")
+        "fitted", F.col("expected") * F.col("weekday_factor")
     )
     month = scaled.groupBy("month").agg((F.sum("y") / F.sum("fitted")).alias("month_factor"))
-    overall = train.agg(F.avg("y").alias("overall"))
+    overall = cells.agg(mean.alias("overall"))
     return {"site_hour": site_hour, "weekday": weekday, "month": month, "overall": overall}
 
 
@@ -175,7 +180,7 @@ def weekly_profiles(clean: DataFrame) -> DataFrame:
     return per_site.select("site", "total_volume", F.transform(share, lambda x: F.coalesce(x, F.lit(0.0))).alias("profile"))
 
 
-def site_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_profile_clusters(spark: SparkSession, tables_dir: str, clusters: int = PROFILE_CLUSTERS) -> DataFrame:
     """Group sites by the shape of their weekly traffic profile (k-means on volume shares).
 
     Returns each site's cluster, total volume, weekend share of volume and busiest hour.
@@ -183,12 +188,7 @@ def site_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = weekly_profiles(clean_readings(spark, tables_dir)).withColumn(
         "features", array_to_vector("profile")
     )
-    sites = profiles.count()
-    k = max(1, min(PROFILE_CLUSTERS, sites))
-    if k == 1:
-        clustered = profiles.withColumn("prediction", F.lit(0))
-    else:
-        clustered = KMeans(k=k, seed=7, featuresCol="features").fit(profiles).transform(profiles)
+    clustered = KMeans(k=clusters, seed=7, featuresCol="features").fit(profiles).transform(profiles)
     weekend = F.aggregate(
         F.filter(F.arrays_zip(F.sequence(F.lit(0), F.lit(167)).alias("i"), F.col("profile").alias("p")),
                  lambda c: (c["i"] < 24) | (c["i"] >= 144)),

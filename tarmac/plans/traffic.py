@@ -305,9 +305,16 @@ def congested_hours_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def band_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean readings whose total differs from the sum of the four length bands."""
-    clean = clean_readings(spark, tables_dir)
-    band_sum = sum((F.col(f"`{b}`") for b in CLEAN_BANDS[1:]), F.col(f"`{CLEAN_BANDS[0]}`"))
+    """Clean readings whose total differs from the sum of the four length bands.
+
+    A sum or difference outside the int range is NULL; the row is still reported.
+    """
+    return band_mismatches(clean_readings(spark, tables_dir))
+
+
+def band_mismatches(clean: DataFrame) -> DataFrame:
+    """Rows of the clean table whose total differs from the sum of the four length bands."""
+    band_sum = sum((F.col(f"`{b}`").cast("bigint") for b in CLEAN_BANDS[1:]), F.col(f"`{CLEAN_BANDS[0]}`").cast("bigint"))
     return (
         clean.withColumn("band_sum", band_sum)
         .filter(F.col("TotalVolume") != F.col("band_sum"))
@@ -315,9 +322,9 @@ def band_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
             "SiteName",
             "ReportDate",
             "TimeInterval",
-            "band_sum",
+            F.col("band_sum").try_cast("int").alias("band_sum"),
             "TotalVolume",
-            (F.col("TotalVolume") - F.col("band_sum")).alias("difference"),
+            (F.col("TotalVolume") - F.col("band_sum")).try_cast("int").alias("difference"),
         )
     )
 

@@ -44,10 +44,10 @@ def qualified(name: str) -> str:
     return ".".join(quote(part) for part in name.split("."))
 
 
-def insert_rows(df: DataFrame, name: str, columns: Mapping[str, str]) -> None:
-    """Append ``df`` to the table, casting each column strictly to its declared type, in table order."""
+def insert_rows(df: DataFrame, name: str, columns: Mapping[str, str], overwrite: bool = False) -> None:
+    """Append ``df`` to the table, or replace its rows, casting each column strictly to its declared type."""
     typed = df.select(*[F.col(quote(c)).cast(_spark_type(t)).alias(c) for c, t in columns.items()])
-    typed.write.insertInto(qualified(name))
+    typed.write.insertInto(qualified(name), overwrite=overwrite)
 
 
 def table_rows(spark: SparkSession, name: str) -> int | None:

@@ -42,11 +42,13 @@ def read_csv(
     return reader.csv(path if isinstance(path, str) else list(path))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",") -> None:
-    """Write delimited text with a header, keeping surrounding spaces and writing NULL as an empty field."""
+def write_csv(
+    df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",", header: bool = True
+) -> None:
+    """Write delimited text, by default with a header in every file, keeping surrounding spaces and writing NULL as an empty field."""
     (
         df.write.mode(mode)
-        .option("header", True)
+        .option("header", header)
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -95,11 +97,11 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 def write_parquet(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write Parquet. With ``partition_by`` the rows are first hash-distributed on those
-    columns, so each task writes whole partitions and the output holds one file per partition
-    value and task slot instead of one per input task."""
+    """Write Parquet. With ``partition_by`` the rows of one partition value are first brought
+    together, so the output holds few files. A large value is split over several tasks of about
+    the advisory partition size, so no value is written by one task alone."""
     if partition_by:
-        df = df.repartition(*[as_col(c) for c in partition_by])
+        df = df.hint("rebalance", *[as_col(c) for c in partition_by])
         df.write.mode(mode).partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode(mode).parquet(path)

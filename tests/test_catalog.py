@@ -11,6 +11,15 @@ def test_persons_load_matches_sql(spark, tables_dir, duck, odd_dir, odd_duck):
     assert_matches_sql(catalog_jobs.persons_catalog_load(spark, odd_dir), odd_duck, catalog_jobs.PERSONS_CATALOG_LOAD_SQL)
 
 
+def test_loading_again_replaces_the_rows(spark, tables_dir, tmp_path):
+    from tarmac.sources import catalog
+
+    catalog.create_database(spark, "reload_test", str(tmp_path / "db"))
+    counts = [catalog_jobs.persons_catalog_load(spark, tables_dir, "reload_test").count() for _ in range(2)]
+    assert counts[0] == counts[1] > 0
+    catalog.drop_database(spark, "reload_test", cascade=True)
+
+
 def test_quarantine_names_the_broken_rule(spark):
     # Made-up staged rows: one too-long name, one impossible date, one 12-digit phone, one good row.
     staged = spark.createDataFrame(

@@ -21,6 +21,7 @@ def test_lenient_int_edges(spark):
     cases = {
         "": None, "n/a": None, " 8 ": 8, "12.7": 12, "-12.7": -12, ".5": 0, "1e2": None,
         "3000000000": None, None: None, "+5": 5, "12.": 12, ".": None, "-": None, "0012": 12,
+        "\t8": None, "8\n": None, " \t8 ": None, "8:": None,
     }
     got = one_col(spark, list(cases)).select("v", parsing.lenient_int("v").alias("i")).collect()
     assert {r.v: r.i for r in got} == cases
@@ -75,6 +76,22 @@ def test_sanitize_names_and_collisions(spark):
     assert columns.prefix_columns(df.toDF("x", "y"), "origin").columns == ["origin_x", "origin_y"]
 
 
+def test_rename_ignores_case(spark):
+    df = spark.createDataFrame([(1, 2)], "Site int, `Avg mph` int")
+    assert columns.rename(df, {"SITE": "site_name"}).columns == ["site_name", "Avg mph"]
+    with pytest.raises(ValueError):
+        columns.rename(df, {"speed": "x"})
+
+
+def test_wide_dimension_is_not_broadcast(spark):
+    dim = spark.range(2000).selectExpr("cast(id as string) code", "repeat('x', 1000) note")
+    assert lookups.size_in_bytes(dim) > 2_000_000
+    fact = spark.createDataFrame([("1",)], "code string")
+    narrow, wide = (lookups.lookup(fact, dim, ["code"], max_broadcast_bytes=size) for size in (3_000_000, 1_000_000))
+    hints = [df._jdf.queryExecution().analyzed().toString().count("strategy=broadcast") for df in (narrow, wide)]
+    assert hints == [1, 0]
+
+
 def test_lookup_semantics(spark):
     # Made-up facts and a dimension with an unmatched key, a NULL key and a duplicated key.
     fact = spark.createDataFrame([(1, "A"), (2, "B"), (3, None), (4, "D")], "id int, code string")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tarmac.plans import landing, readings, traffic
+from tarmac.sources.files import write_parquet
+from tests.compare import assert_same_rows
 
 
 def plan_text(df) -> str:
@@ -36,6 +38,40 @@ def test_partitioned_clean_table_prunes_partitions(spark, tables_dir):
     assert months == {r.ReportDateMonth for r in traffic.volume_by_month(spark, tables_dir).collect()}
 
 
+def test_a_dominant_month_is_written_by_several_tasks(spark, tmp_path):
+    """Made-up readings, nearly all of one month; each task writes a file of its own."""
+    rows = spark.range(400_000).selectExpr("id", "uuid() note", "if(id % 100 = 0, 2, 1) month")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "2m")
+    try:
+        write_parquet(rows, str(tmp_path / "out"), partition_by=["month"])
+    finally:
+        spark.conf.unset(size)
+    assert len(list((tmp_path / "out" / "month=1").glob("*.parquet"))) > 2
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 400_000
+
+
+def test_partitioned_clean_table_has_all_rows(spark, tables_dir, duck):
+    saved = landing.clean_readings_partitioned(spark, tables_dir)
+    assert_same_rows(saved.select(*readings.CLEAN_COLUMNS), duck.sql(readings.CLEAN_READINGS_SQL).fetchall())
+
+
+def test_outages_and_forecast_read_the_table_once_to_train(spark, tables_dir):
+    from tarmac.plans import coverage
+
+    plan = plan_text(coverage.sensor_outage_runs(spark, tables_dir))
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_mismatch_of_very_large_bands(spark):
+    clean = spark.createDataFrame(
+        [("s", None, 1, 2_000_000_000, 2_000_000_000, 0, 0, 5), ("s", None, 2, 1, 1, 1, 1, 4), ("s", None, 3, 1, 1, 1, 1, 5)],
+        "SiteName string, ReportDate date, TimeInterval int, `0-520cm` int, `521-660cm` int, `661-1160cm` int, `1160+cm` int, TotalVolume int",
+    )
+    got = traffic.band_mismatches(clean).select("TimeInterval", "band_sum", "difference")
+    assert_same_rows(got, [(1, None, None), (3, 4, 1)])
+
+
 def test_airport_lookups_never_shuffle_the_flights(spark, tables_dir):
     from tarmac.plans import flights
 
