@@ -63,9 +63,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
     vocabulary = byte_bpe.read_vocabulary()
-    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
+    texts = docs.select("doc_id", "lang", "source", "text")
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(texts, vocabulary).select(
         "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("exact")
     )
 

@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers.models import BPE
 
 from tarmac.llm.words import slices
@@ -94,18 +96,16 @@ def _char_starts(texts: list[str], ids: np.ndarray, counts: np.ndarray, lengths:
     return (char_of[begins] if len(ids) else begins) - np.repeat(text_starts, counts)
 
 
-def encode(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` and ``token_starts`` (the character at which each token begins).
+#: Columns that encoding and decoding add.
+ENCODED = {"token_ids": "array<int>", "token_starts": "array<int>"}
+DECODED = {"decoded": "binary"}
+
+
+def _with_columns(docs: DataFrame, added: dict[str, str]) -> StructType:
+    return docs.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
 
-    A null or empty text has no tokens. Columns already named so are replaced; all others,
-    repeated rows and row order within a partition stay.
-    """
-    kept = docs.drop("token_ids", "token_starts")
-    schema = kept.withColumns(
-        {name: F.lit(None).cast("array<int>") for name in ("token_ids", "token_starts")}
-    ).schema
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+def _encoder(shared: Broadcast, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = parse_ranks(shared.value)
         lengths = np.array([len(token) for token in tokens])
@@ -124,19 +124,10 @@ def encode(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
                     names=[*rows.schema.names, "token_ids", "token_starts"],
                 )
 
-    return kept.mapInArrow(run, schema)
+    return run
 
 
-def decode(docs: DataFrame, vocabulary: bytes, token_ids: str = "token_ids") -> DataFrame:
-    """``docs`` with ``decoded``, the exact bytes of the ids (null ids: none).
-
-    An id that the vocabulary lacks adds no bytes. Cast ``decoded`` to string for whole texts;
-    for ids cut off inside a character use ``as_text``.
-    """
-    kept = docs.drop("decoded")
-    schema = kept.withColumn("decoded", F.lit(None).cast("binary")).schema
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
+def _decoder(shared: Broadcast, token_ids: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = [*parse_ranks(shared.value), b""]
         table = np.frombuffer(b"".join(tokens), dtype=np.uint8)
@@ -156,7 +147,37 @@ def decode(docs: DataFrame, vocabulary: bytes, token_ids: str = "token_ids") ->
                 [*batch.columns, pa.array(out, pa.binary())], names=[*batch.schema.names, "decoded"]
             )
 
-    return kept.mapInArrow(run, schema)
+    return run
+
+
+def encode(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` and ``token_starts`` (the character at which each token begins).
+
+    A null or empty text has no tokens. Columns already named so are replaced; all others,
+    repeated rows and row order within a partition stay.
+    """
+    kept = docs.drop("token_ids", "token_starts")
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return kept.mapInArrow(_encoder(shared, text), _with_columns(kept, ENCODED))
+
+
+def decode(docs: DataFrame, vocabulary: bytes, token_ids: str = "token_ids") -> DataFrame:
+    """``docs`` with ``decoded``, the exact bytes of the ids (null ids: none).
+
+    An id that the vocabulary lacks adds no bytes. Cast ``decoded`` to string for whole texts;
+    for ids cut off inside a character use ``as_text``.
+    """
+    kept = docs.drop("decoded")
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return kept.mapInArrow(_decoder(shared, token_ids), _with_columns(kept, DECODED))
+
+
+def round_trip(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
+    """``docs`` encoded and decoded again: the same as ``decode(encode(docs))``, in one Python process a task."""
+    kept = docs.drop("token_ids", "token_starts", "decoded")
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoder, decoder = _encoder(shared, text), _decoder(shared, "token_ids")
+    return kept.mapInArrow(lambda batches: decoder(encoder(batches)), _with_columns(kept, ENCODED | DECODED))
 
 
 def as_text(data: bytes) -> str:
@@ -174,8 +195,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the bytes."""
     vocabulary = read_vocabulary()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode(docs, vocabulary).select("doc_id", "token_ids")
-    return decode(encoded, vocabulary).select(
+    return round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),

@@ -32,6 +32,7 @@ def test_ids_starts_and_bytes(spark, odd_docs, vocabulary, known_encoding):
     made = [(100 + i, "".join(draw.choice(signs) for _ in range(draw.randrange(60))), "xx", "d") for i in range(300)]
     docs = odd_docs.union(text_rows(spark, made))
     rows = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).collect()
+    assert sorted(map(str, byte_bpe.round_trip(docs, vocabulary).collect())) == sorted(map(str, rows))
     assert len(rows) == docs.count()
     for row in rows:
         text = row["text"] or ""
