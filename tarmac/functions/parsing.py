@@ -68,13 +68,8 @@ def clock_hour_1_to_24(col: str | Column) -> Column:
 def at_clock(date_col: str | Column, clock_col: str | Column) -> Column:
     """Timestamp (without time zone) of an ``HH:mm:ss`` clock on a date; NULL if either is missing or bad."""
     clock = as_col(clock_col)
-    offset = F.make_dt_interval(
-        F.lit(0),
-        F.substring(clock, 1, 2).cast("int"),
-        F.substring(clock, 4, 2).cast("int"),
-        F.substring(clock, 7, 2).cast("decimal(8,6)"),
-    )
-    return F.when(clock.rlike(_CLOCK_HMS), as_col(date_col).cast("timestamp_ntz") + offset)
+    text = F.concat(as_col(date_col).cast("string"), F.lit(" "), clock)
+    return F.when(clock.rlike(_CLOCK_HMS), text.try_cast("timestamp_ntz"))
 
 
 def hhmm_clock(col: str | Column, pos: int = 1, length: int = 4) -> Column:

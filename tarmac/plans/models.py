@@ -40,9 +40,9 @@ def fit_volume_forecast(train: DataFrame) -> dict[str, DataFrame]:
     """Fit a multiplicative forecast: site-hour mean x weekday-hour factor x month factor.
 
     Each factor is a ratio of grouped sums. The readings are summed once, per site, hour,
-    weekday and month; all factors follow from that table. The site-hour table (one row per site and hour) is saved once and broadcast
-    after a size check; the weekday-hour and month factors have at most 7 x 24 and 12 rows by
-    construction and are broadcast as they are.
+    weekday and month; all factors follow from that table. The site-hour table (one row per
+    site and hour) is saved once and broadcast after a size check; the weekday-hour and month
+    factors have at most 7 x 24 and 12 rows by construction and are broadcast as they are.
     """
     cells = materialize(
         train.groupBy("site", "hour", "weekday", "month").agg(F.sum("y").alias("y"), F.count("y").alias("n"))
