@@ -37,15 +37,16 @@ def _windows(ids: pa.Array, texts: pa.Array, window: int) -> tuple[np.ndarray, n
 
 def _index(prints: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct fingerprints in ascending order, the smallest owner of each, and each window's place in them."""
-    order = np.argsort(prints)
+    order = np.argsort(prints).astype(np.int32)  # an Arrow column of texts has fewer than 2**31 bytes
     ordered = prints[order]
     new = np.ones(len(order), dtype=bool)
     new[1:] = ordered[1:] != ordered[:-1]
     place = np.empty(len(order), dtype=np.int32)
     place[order] = np.cumsum(new, dtype=np.int32) - 1
     heads = np.flatnonzero(new)
+    ordered = ordered[heads]
     first = np.minimum.reduceat(owners[order], heads) if len(heads) else owners
-    return ordered[heads], first, place
+    return ordered, first, place
 
 
 def _answer(messages: pa.Table) -> pa.Table:
@@ -126,11 +127,13 @@ def remove_repeats(
         prints, owners, counts = _windows(only_array(table[id_col]), texts, window)
         keys, first, place = _index(prints, owners)
         cuts = shard_cuts(keys, parts)
+        del prints, keys  # several times the size of the texts
         for shard, earlier, documents in zip(*(answers[c] for c in ("shard", "earlier", "documents")), strict=True):
             low, high = cuts[shard.as_py()], cuts[shard.as_py() + 1]
             bits = np.unpackbits(np.frombuffer(earlier.as_buffer(), np.uint8), count=high - low).astype(bool)
             first[low:high][bits] = unpack(documents, np.int64)
         first = first[place]
+        del place
         copied = first < owners
         kept, removed, n_words, at = [pa.array([], pa.string())], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
         for start, stop in slices(texts):  # words are found again rather than held for the whole block
