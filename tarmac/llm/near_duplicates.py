@@ -6,13 +6,17 @@ documents meet, their agreeing coordinates are counted over whole signatures; a
 already met under an earlier coordinate is skipped. Pairs that agree often enough form
 candidate groups, and only there are whole shingle sets compared.
 
+Both comparisons begin with the first member of each key or group. Those near it are connected
+through it and need no comparison with each other, so a very large group of copies costs about
+as much as its rows.
+
 Two documents of Jaccard similarity 0.8 miss each other in the prefix with probability
 0.2 ** 12, and agree on fewer than ``AGREE`` of 64 coordinates about once in 100,000 pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
-from tarmac.llm.pairing import fixed_width, forest, in_blocks, units
+from tarmac.llm.exchange import only_array
+from tarmac.llm.pairing import apart_in_blocks, beside_first, compare, fixed_width, settle, together, units
 from tarmac.llm.words import find_words, mix, shingles, slices
+from tarmac.operators.lookups import bounded_broadcast
 from tarmac.session import materialize, read_table
 
 #: Signatures are small, so units of work on them may hold more documents than units on texts.
 SIGNATURES_PER_BLOCK = 2048
+TEXTS_PER_BLOCK = 256
 COORDINATES = 64
 POSTED = 12
 AGREE = 36
@@ -97,69 +104,81 @@ def signatures(docs: DataFrame, id_col: str, text: str, size: int) -> DataFrame:
     return docs.select(F.col(id_col).cast("bigint"), text).mapInArrow(run, columns)
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents of a unit that agree on at least ``AGREE`` coordinates."""
-    for table, bounds in units(batches, "post"):
-        ids = table["id"].to_numpy()
-        low, high = table["low"].to_numpy(), table["high"].to_numpy()
-        side = table["side"].to_numpy()
-        coordinate = table["coordinate"].to_numpy()
-        marks = fixed_width(table["signature"], np.uint8)
-        prefix = np.ascontiguousarray(marks[:, : 2 * POSTED]).view(np.uint16)
-        rest = marks[:, 2 * POSTED :]
-        links = []
-        for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
-            left = right = np.arange(start, stop)
-            if low[start] != high[start]:
-                left, right = left[~side[start:stop]], right[side[start:stop]]
-            found = []
-            for row in left:
-                others = right if low[start] != high[start] else right[right > row]
-                same = prefix[others] == prefix[row]
-                met = same[:, : coordinate[row]].any(axis=1)
-                agreed = same.sum(axis=1) + (rest[others] == rest[row]).sum(axis=1)
-                near = others[~met & (agreed >= AGREE)]
-                found += [(ids[row], ids[other]) for other in near]
-            links += forest(np.array(found)) if found else []
-        yield _link_batch(links)
-
-
-def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+#: A link from ``a`` to ``b``; or, where ``apart`` is set, ``a`` is not near the first member of that key.
+FOUND = "a bigint, b bigint, apart bigint"
+
+
+def _found(links: list[tuple[int, int]], apart: list[tuple[int, int]]) -> pa.RecordBatch:
     pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    left = np.array(apart, dtype=np.int64).reshape(-1, 2)
+    columns = [
+        pa.array(np.concatenate([pairs[:, 0], left[:, 0]])),
+        pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(left), pa.int64())]),
+        pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(left[:, 1])]),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["a", "b", "apart"])
 
 
-def _similar(size: int, percent: int):
-    """Links between texts of a unit whose whole sets have at least ``percent`` similarity."""
+def _linked(key: str, nearness: Callable[[pa.Table], Callable[[int, bool], np.ndarray]]):
+    """Links within units of ``key``. ``nearness`` of a unit's rows tells which of them are near a given one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in units(batches, "group"):
-            ids, low, high = (table[name].to_numpy() for name in ("id", "low", "high"))
-            side = table["side"].to_numpy()
-            texts = table["text"].combine_chunks()
-            texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-            links = []
+        for table, bounds in units(batches, key):
+            links, apart = [], []
             for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
-                grams, ranges = shingle_sets(texts.slice(start, stop - start), size)
-                distinct, place = np.unique(grams, return_inverse=True)
-                sizes = np.diff(ranges)
-                across = low[start] != high[start]
-                owner = np.repeat(np.arange(stop - start), sizes)
-                found = []
-                for row in np.flatnonzero(~side[start:stop] if across else sizes > 0):
-                    here = np.zeros(len(distinct), dtype=bool)
-                    here[place[ranges[row] : ranges[row + 1]]] = True
-                    both = np.bincount(owner, weights=here[place], minlength=stop - start)
-                    near = 100 * both >= percent * (sizes + sizes[row] - both)
-                    near &= side[start:stop] if across else np.arange(stop - start) > row
-                    near &= sizes > 0
-                    found += [(ids[start + row], ids[start + other]) for other in np.flatnonzero(near)]
-                links += forest(np.array(found)) if found else []
-            yield _link_batch(links)
+                rows = table.slice(start, stop - start)
+                ids, side = rows["id"].to_numpy(), rows["side"].to_numpy()
+                near = nearness(rows)
+                if "whole" in rows.column_names:
+                    new, left = settle(ids, side, rows["whole"][0].as_py(), near)
+                    apart += [(one, rows[key][0].as_py()) for one in left]
+                else:
+                    new = compare(ids, side, rows["low"][0].as_py() != rows["high"][0].as_py(), near)
+                links += new
+            yield _found(links, apart)
 
     return run
 
 
+def _agreeing(rows: pa.Table) -> Callable[[int, bool], np.ndarray]:
+    """Near are documents whose signatures agree on at least ``AGREE`` coordinates."""
+    coordinate = rows["coordinate"][0].as_py()
+    marks = fixed_width(rows["signature"], np.uint8)
+    prefix = np.ascontiguousarray(marks[:, : 2 * POSTED]).view(np.uint16)
+    rest = marks[:, 2 * POSTED :]
+
+    def near(row: int, again: bool) -> np.ndarray:
+        same = prefix == prefix[row]
+        found = same.sum(axis=1) + (rest == rest[row]).sum(axis=1) >= AGREE
+        return found if again else found & ~same[:, :coordinate].any(axis=1)  # else they met before
+
+    return near
+
+
+def _similar(size: int, percent: int) -> Callable[[pa.Table], Callable[[int, bool], np.ndarray]]:
+    """Near are texts whose whole shingle sets have at least ``percent`` similarity."""
+
+    def nearness(rows: pa.Table) -> Callable[[int, bool], np.ndarray]:
+        grams, ranges = shingle_sets(only_array(rows["text"]), size)
+        distinct, place = np.unique(grams, return_inverse=True)
+        sizes = np.diff(ranges)
+        owner = np.repeat(np.arange(len(rows)), sizes)
+
+        def near(row: int, again: bool) -> np.ndarray:
+            here = np.zeros(len(distinct), dtype=bool)
+            here[place[ranges[row] : ranges[row + 1]]] = True
+            both = np.bincount(owner, weights=here[place], minlength=len(rows))
+            return (both > 0) & (100 * both >= percent * (sizes + sizes[row] - both))
+
+        return near
+
+    return nearness
+
+
+def _apart(found: DataFrame, key: str) -> DataFrame:
+    return found.filter("apart is not null").select(F.col("apart").alias(key), F.col("a").alias("id"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -180,10 +199,21 @@ def near_duplicates(
         .filter("id = rep")
         .select("id", "signature", F.posexplode("posts").alias("coordinate", "post"))
     )
-    candidates = in_blocks(single, "post", "id", SIGNATURES_PER_BLOCK).mapInArrow(_agreeing, "a bigint, b bigint")
+    agreeing = _linked("post", _agreeing)
+    first = together(beside_first(single, "post", "id", SIGNATURES_PER_BLOCK), "post")
+    first = materialize(first.mapInArrow(agreeing, FOUND))
+    rest = apart_in_blocks(single, _apart(first, "post"), "post", "id", SIGNATURES_PER_BLOCK)
+    candidates = first.filter("apart is null").union(together(rest, "post").mapInArrow(agreeing, FOUND))
     groups = components(candidates).select(F.col("node").alias("id"), F.col("component").alias("group"))
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).alias("text")).join(groups, "id")
-    links = in_blocks(texts, "group", "id").mapInArrow(_similar(size, percent), "a bigint, b bigint")
+
+    similar = _linked("group", _similar(size, percent))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).alias("text"))
+    first = texts.join(beside_first(groups, "group", "id", TEXTS_PER_BLOCK), "id")
+    first = materialize(together(first, "group").mapInArrow(similar, FOUND))
+    rest = apart_in_blocks(groups, _apart(first, "group"), "group", "id", TEXTS_PER_BLOCK)
+    rest = texts.join(bounded_broadcast(rest, save=True), "id")
+    rest = together(rest, "group").mapInArrow(similar, FOUND)
+    links = first.filter("apart is null").union(rest).select("a", "b")
     copies = usable.join(classes, ["set_hash", "n_shingles"]).filter("id <> rep").select("id", "rep")
     found = components(links.union(copies))
     return marks.join(found, F.col("id") == F.col("node"), "left").select(

@@ -99,8 +99,8 @@ def judge(
 ) -> DataFrame:
     """``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of every page, repeated rows included.
 
-    A host is a seed of trust (distrust) if an allow (block) rule decides one of its pages. URLs without a host, and hosts without links, are
-    allowed where no rule decides.
+    A host is a seed of trust (distrust) if an allow (block) rule decides one of its pages. URLs
+    without a host, and hosts without links, are allowed where no rule decides.
     """
     host, path = host_and_path(url)
     parts = pages.select(id_col, host.alias("host"), path.alias("path"))

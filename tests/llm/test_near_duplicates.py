@@ -43,7 +43,7 @@ def test_no_rows(no_docs):
 
 def test_group_larger_than_a_block(spark, monkeypatch):
     """Edited copies of one text, many of them only linked through others, in blocks of eight."""
-    monkeypatch.setattr(pairing.in_blocks, "__defaults__", (8,))
+    monkeypatch.setattr(near_duplicates, "TEXTS_PER_BLOCK", 8)
     monkeypatch.setattr(near_duplicates, "SIGNATURES_PER_BLOCK", 8)
     draw = random.Random(3)
     base = [f"w{i}" for i in range(120)]
@@ -56,6 +56,32 @@ def test_group_larger_than_a_block(spark, monkeypatch):
     check(text_rows(spark, rows))
 
 
+def test_members_far_from_the_first_still_meet(spark):
+    """Every pair of items meets in a unit, unless neither is apart; none meets in two units twice."""
+    items = spark.createDataFrame([(1, i) for i in range(50)] + [(2, i) for i in range(9)], "key int, id bigint")
+    apart = spark.createDataFrame([(1, i) for i in range(0, 50, 3)], "key int, id bigint")
+    met = set()
+    unit_rows = {}
+    for row in pairing.apart_in_blocks(items, apart, "key", "id", 4).collect():
+        unit_rows.setdefault((row["key"], row["low"], row["high"]), []).append((row["id"], row["side"]))
+    for (key, low, high), rows in unit_rows.items():
+        assert key == 1
+        for a, side in rows:
+            for b, other in rows:
+                if a < b and (low == high or side != other):
+                    assert (a, b) not in met
+                    met.add((a, b))
+    assert met == {(a, b) for a in range(50) for b in range(a + 1, 50) if a % 3 == 0 or b % 3 == 0}
+
+
+def test_large_group_costs_its_rows(spark):
+    """A group near its first member is sent once, with that member added to each block."""
+    items = spark.createDataFrame([(1, i) for i in range(1000)], "key int, id bigint")
+    assert pairing.beside_first(items, "key", "id", 10).count() == 1000 + 99
+    nothing = items.filter("false")
+    assert pairing.apart_in_blocks(items, nothing, "key", "id", 10).count() == 0
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, 100 + i) for i in range(1, 30)]
