@@ -20,6 +20,8 @@ from tarmac.llm.words import Words, find_words, shingles, slices
 from tarmac.session import read_table
 
 WINDOW = 13
+#: A task holds the windows of one block at a time, so more blocks need less memory.
+BLOCKS_PER_PARTITION = 2
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -105,7 +107,7 @@ def remove_repeats(
     words. Rows that share an id are one document and lose nothing to each other; a row without
     an id comes after all others. Columns already named like the results are replaced.
     """
-    parts = parts_of(docs)
+    parts = BLOCKS_PER_PARTITION * parts_of(docs)
     dealt = with_block(docs.drop("n_words", "n_removed", "kept_text", "factors"), id_col, parts)
     names = [name for name in dealt.columns if name != "_block"]
 
