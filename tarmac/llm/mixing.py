@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.lookups import bounded_broadcast
 from tarmac.session import materialize, read_table
 
 MARGINS = ("source", "lang", "topic")
@@ -117,7 +118,7 @@ def mix(
     )
     same_cell = [sized[margin].eqNullSafe(rates[f"_{margin}"]) for margin in MARGINS]
     return (
-        sized.join(rates, same_cell, "left")
+        sized.join(bounded_broadcast(rates), same_cell, "left")  # else whole texts are shuffled by source
         .withColumn("probability", F.when(F.col("tokens") > 0, F.col("_rate")).otherwise(1.0))
         .withColumn("sampled", F.col("_draw") < F.col("probability"))
         .drop(*[f"_{margin}" for margin in MARGINS], "_rate", "_draw")
