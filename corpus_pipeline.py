@@ -55,18 +55,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return restored(left, docs.columns).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which large sources, languages and topics weigh less than in the documents."""
-    return restored(mixing.mix(set_aside(docs)).filter("sampled"), docs.columns)
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, copies: bool = False) -> DataFrame:
+    """A sample in which large sources, languages and topics weigh less than in the documents.
+
+    It has every document once. How often training has to read each for the sample to meet its
+    targets is in ``copies``, which is added on request, beside the columns that stages use.
+    """
+    mixed = mixing.mix(set_aside(docs)).filter("sampled")
+    return mixed.select(*USED, "copies") if copies else restored(mixed, docs.columns)
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its exact text."""
+def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str, copies: bool = False) -> DataFrame:
+    """Token ids of every document, and whether they decode to its exact text; ``copies`` stays on request."""
     vocabulary = byte_bpe.read_vocabulary()
-    texts = docs.select("doc_id", "lang", "source", "text")
+    counted = ["copies"] if copies else []
+    texts = docs.select("doc_id", "lang", "source", "text", *counted)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return byte_bpe.round_trip(texts, vocabulary).select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("exact")
+        "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("exact"), *counted
     )
 
 
@@ -80,11 +86,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in ``sf_dir``, each saved in the shared folder before the next."""
+    """All stages over the documents in ``sf_dir``, each saved in the shared folder before the next.
+
+    Every document is encoded once; ``copies`` says how often training reads it.
+    """
     docs = read_table(spark, sf_dir, "documents")
     folder = new_work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        options = {"copies": True} if stage in (mix_sources, encode_documents) else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -3,7 +3,8 @@
 Documents fall into cells by source, language and topic. Each cell starts with the tokens it
 has. Raking scales the cells to the target share of every source, then of every language, then
 of every topic, over and over, until all three margins fit. The ratio of a cell's raked weight
-to its tokens calibrates the probability with which its documents are kept.
+to its tokens says how often its documents are taken: a large cell's at most once, by a draw,
+and those of a small one several times where one copy of each is less than its weight.
 """
 
 from __future__ import annotations
@@ -63,23 +64,6 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 12) -> D
     return state.select(*cells.columns, "weight")
 
 
-def keep_rate(cells: DataFrame, share: float) -> float:
-    """The factor that turns each cell's ``ratio`` into a probability, so that ``share`` of all tokens stays.
-
-    Probabilities end at 1. The factor is found by trying a row of them in one aggregate, and
-    then a finer row between the two best.
-    """
-    low, high = -40.0, 40.0
-    for _ in range(4):
-        tried = [low + (high - low) * i / 32 for i in range(33)]
-        kept = [F.sum(F.least(F.lit(1.0), F.col("ratio") * F.lit(2.0**t)) * F.col("tokens")) for t in tried]
-        *found, total = cells.agg(*[k.alias(f"k{i}") for i, k in enumerate(kept)], F.sum("tokens")).first()
-        below = [t for t, k in zip(tried, found, strict=True) if k is not None and k <= share * total]
-        low = max(below, default=low)
-        high = min([t for t in tried if t > low], default=high)
-    return 2.0**low
-
-
 def mix(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -89,16 +73,18 @@ def mix(
     topic: Column | None = None,
     seed: int = 17,
 ) -> DataFrame:
-    """``docs`` with ``topic``, ``tokens``, ``weight``, ``probability`` and ``sampled``.
-
-    ``tokens`` counts words (null text: none). A document is kept with a probability in
-    proportion to its cell's raked weight over the cell's tokens, 1 at most, such that ``share``
-    of all tokens is expected to stay. A document's draw is a hash of its id and text: the same on every
-    run, and equal for repeated rows. Null sources and languages are cells of their own.
-    Documents without words have probability 1, since they move no margin. Columns already
+    """``docs`` with ``topic``, ``tokens``, ``weight``, ``probability``, ``sampled`` and ``copies``.
+
+    ``tokens`` counts words (null text: none). ``copies`` says how often the sample has a
+    document. Its expected value is in proportion to the cell's raked weight over the cell's tokens,
+    such that the sample has ``share`` times all tokens; whole copies are certain, and a draw decides
+    on one more. Sources, languages and topics so get their targets even where a cell has too few tokens. A
+    document is ``sampled`` if it has a copy, which happens with ``probability``. A document's draw is a
+    hash of its id and text: the same on every run, and equal for repeated rows. Null sources and languages are
+    cells of their own. Documents without words have one copy, since they move no margin. Columns already
     named like the results are replaced.
     """
-    taken = ["topic", "tokens", "weight", "probability", "sampled"]
+    taken = ["topic", "tokens", "weight", "probability", "sampled", "copies"]
     sized = docs.withColumns(
         {
             "_topic": text_topic(text) if topic is None else topic,
@@ -109,25 +95,26 @@ def mix(
     sized = sized.withColumnsRenamed({"_topic": "topic", "_tokens": "tokens"})
     cells = materialize(sized.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0"))
     targets = {margin: smoothed_targets(cells, margin, power) for margin in MARGINS}
-    ratio = F.col("weight") / F.col("tokens")
-    raked = materialize(rake(cells, targets).withColumn("ratio", ratio))
-    rates = raked.select(
+    wanted = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    rates = rake(cells, targets).select(
         *[F.col(margin).alias(f"_{margin}") for margin in MARGINS],
         "weight",
-        F.least(F.lit(1.0), F.col("ratio") * F.lit(keep_rate(raked, share))).alias("_rate"),
+        (F.col("weight") * F.lit(float(wanted)) / F.col("tokens")).alias("_rate"),
     )
     same_cell = [sized[margin].eqNullSafe(rates[f"_{margin}"]) for margin in MARGINS]
     return (
         sized.join(bounded_broadcast(rates), same_cell, "left")  # else whole texts are shuffled by source
-        .withColumn("probability", F.when(F.col("tokens") > 0, F.col("_rate")).otherwise(1.0))
+        .withColumn("_rate", F.when(F.col("tokens") > 0, F.col("_rate")).otherwise(1.0))
+        .withColumn("probability", F.least(F.lit(1.0), "_rate"))
         .withColumn("sampled", F.col("_draw") < F.col("probability"))
+        .withColumn("copies", F.ceil(F.col("_rate") - F.col("_draw")))
         .drop(*[f"_{margin}" for margin in MARGINS], "_rate", "_draw")
     )
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's cell, its raked weight, and whether the mix keeps the document."""
+    """Every document's cell, its raked weight, and how often the mix has the document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
     return mix(docs).select(
-        "doc_id", "source", "lang", "topic", "tokens", "weight", "probability", "sampled"
+        "doc_id", "source", "lang", "topic", "tokens", "weight", "probability", "sampled", "copies"
     )

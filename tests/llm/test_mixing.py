@@ -32,6 +32,25 @@ def test_sample_keeps_the_share_and_flattens_sources(spark):
     assert rates["big"] < min(rate for source, rate in rates.items() if source != "big")
 
 
+def test_sample_meets_every_target(spark):
+    """Made-up documents; the small topics and languages have fewer tokens than the sample needs of them."""
+    ends = {"prose": "word", "legal": "copyright", "data": "2024-01-01 12:30:00"}
+    rows = []
+    for i in range(6000):
+        end = ends["legal" if i % 25 == 0 else "data" if i % 31 == 0 else "prose"]
+        rows.append((i, f"word{i} " * 40 + end, "es" if i % 11 == 0 else "en", "big" if i % 7 else "small"))
+    mixed = mixing.mix(text_rows(spark, rows)).cache()
+    total = mixed.agg(F.sum("tokens")).first()[0]
+    sample = mixed.withColumn("taken", F.col("tokens") * F.col("copies"))
+    assert sample.agg(F.sum("taken")).first()[0] == pytest.approx(0.75 * total, rel=0.03)
+    for margin in mixing.MARGINS:
+        sums = sample.groupBy(margin).agg(F.sum("tokens"), F.sum("taken")).collect()
+        raised = sum(had**0.7 for _, had, _ in sums)
+        for value, had, taken in sums:
+            assert taken / (0.75 * total) == pytest.approx(had**0.7 / raised, rel=0.06), value
+    assert mixed.filter("sampled <> (copies > 0)").count() == 0
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = mixing.mix(odd_docs).collect()
     assert len(rows) == odd_docs.count()

@@ -39,3 +39,4 @@ def test_whole_run(spark, small_dir):
     rows = corpus_pipeline.run(spark, small_dir).collect()
     assert 50 < len(rows) < 200
     assert all(row["exact"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in rows)
+    assert min(row["copies"] for row in rows) == 1 < max(row["copies"] for row in rows)
