@@ -5,7 +5,8 @@ at the hosts of allow rules and follows links, as in PageRank personalised to th
 trusted host links to is likely good. Distrust starts at the hosts of block rules and follows
 links backwards: who links to a blocked host is likely bad. Only what links bring a host counts,
 since its rules speak for some of its paths alone. A host that gets more distrust than trust,
-and at least ``threshold`` of it, is blocked.
+and at least ``threshold`` of it, is blocked. Both are measured in what one seed starts with, so
+that a host's verdict doesn't depend on how many seeds there are elsewhere.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 10) -> DataFrame:
     """``trust`` and ``distrust`` by host, spread from ``seeds`` (``host``, ``kind``) for ``rounds`` rounds.
 
-    Each kind starts with a total of 1, shared evenly by its seeds. A host passes on ``damping``
+    Every seed starts with 1 of its kind. A host passes on ``damping``
     of what it has, in equal parts. The result is what links bring in the last round; hosts that
     they never reach are absent.
     """
@@ -74,8 +75,7 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
     )
     ways = both.groupBy("kind", "host").agg(F.count(F.lit(1)).alias("ways"))
     steps = materialize(both.join(ways, ["kind", "host"]))
-    shares = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("of"))
-    start = materialize(seeds.join(shares, "kind").select("kind", "host", (1 / F.col("of")).alias("rank")))
+    start = materialize(seeds.select("kind", "host", F.lit(1.0).alias("rank")))
     ranks = start
     for turn in range(rounds):
         moved = ranks.join(steps, ["kind", "host"]).select(

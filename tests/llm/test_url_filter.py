@@ -48,6 +48,22 @@ def test_distrust_follows_links_backwards(spark):
     assert verdicts == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "allow", 6: "block", 7: "allow"}
 
 
+def test_unrelated_blocked_hosts_change_no_verdict(spark):
+    """Made-up hosts: one that only links to a blocked host, and one that a trusted host links to as well."""
+    link = '<a href="https://{}/p">x</a>'
+    pages = [
+        (-1, "https://farm.org/", link.format("pills.net")),
+        (-2, "https://pills.net/es/1", None),
+        (-3, "https://good.com/", "".join(link.format(h) for h in ("half.org", "a.de", "b.de", "c.de"))),
+        (-4, "https://half.org/", link.format("pills.net")),
+    ]
+    few = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    others = spark.range(200_000).selectExpr("id", "concat('https://h', id, '.net/es/1')", "cast(null as string)")
+    for table in (few, few.union(others)):
+        rows = url_filter.judge(table).filter("page_id < 0").collect()
+        assert {row["page_id"]: row["verdict"] for row in rows} == {-1: "block", -2: "block", -3: "allow", -4: "block"}
+
+
 def test_ranks_keep_their_total(spark):
     links = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c"), ("c", "a")], "src string, dst string")
     seeds = spark.createDataFrame([("a", "trust"), ("b", "distrust")], "host string, kind string")
