@@ -47,9 +47,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; those with nothing left go.
 
-    A document that loses nothing keeps its text as it is.
+    What is left of a text keeps its line breaks and indentation.
     """
-    cut = repeated_passages.remove_repeats(set_aside(docs))
+    cut = repeated_passages.remove_repeats(set_aside(docs), layout=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     left = cut.filter("n_removed < n_words or n_words = 0").withColumn("text", text)
     return restored(left, docs.columns).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.exchange import only_array, pack, parts_of, shard_cuts, unpack, with_block
-from tarmac.llm.words import Words, find_words, shingles, slices
+from tarmac.llm.words import Words, find_words, shingles, slices, text_buffer
 from tarmac.session import read_table
 
 WINDOW = 13
@@ -80,6 +80,21 @@ def _kept_texts(words: Words, keep: np.ndarray) -> pa.Array:
     return pa.array(texts, pa.binary()).cast(pa.string())
 
 
+def _cut_texts(texts: pa.Array, words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text without its removed passages, from the first to the last word of each; all else stays as it is."""
+    owner = np.repeat(np.arange(len(words.counts)), words.counts)
+    gone = np.flatnonzero(~keep)
+    new = np.ones(len(gone) + 1, dtype=bool)
+    new[1:-1] = (np.diff(gone) > 1) | (owner[gone[1:]] != owner[gone[:-1]])
+    starts, ends = words.starts[gone[new[:-1]]], words.ends[gone[new[1:]]]
+    size = len(words.raw) + 1
+    stays = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))[:-1] == 0
+    data = words.raw[stays].tobytes()
+    bounds = np.concatenate([[0], np.cumsum(stays)])[text_buffer(texts)[1]]
+    cut = [data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.array(cut, pa.binary()).cast(pa.string())
+
+
 def _factors(counts: np.ndarray, copied: np.ndarray, first: np.ndarray, window: int) -> pa.Array:
     """Per document the factors: first word, number of words, and the document they are copied from."""
     begins = np.cumsum(counts) - counts
@@ -97,12 +112,13 @@ def _factors(counts: np.ndarray, copied: np.ndarray, first: np.ndarray, window:
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text: str = "text", window: int = WINDOW
+    docs: DataFrame, id_col: str = "doc_id", text: str = "text", window: int = WINDOW, layout: bool = False
 ) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed``, ``kept_text`` and ``factors``.
 
     A word goes if it lies in ``window`` consecutive words that also stand in a document with a
-    smaller id. ``kept_text`` joins the other words by one space; ``text`` stays as it is.
+    smaller id. ``kept_text`` joins the other words by one space, or with ``layout`` has them with
+    the line breaks and indentation around them; ``text`` stays as it is.
     Windows are judged on the given texts, not on what is left of them. A null text has no
     words. Rows that share an id are one document and lose nothing to each other; a row without
     an id comes after all others. Columns already named like the results are replaced.
@@ -148,7 +164,7 @@ def remove_repeats(
             size = len(words.hashes) + 1
             cover = np.bincount(begins, minlength=size) - np.bincount(begins + window, minlength=size)
             keep = np.cumsum(cover)[: len(words.hashes)] == 0
-            kept.append(_kept_texts(words, keep))
+            kept.append(_cut_texts(texts.slice(start, stop - start), words, keep) if layout else _kept_texts(words, keep))
             gone = np.concatenate([[0], np.cumsum(~keep)])
             removed.append(np.diff(gone[words.bounds]))
         new = [pa.array(np.concatenate(n_words)), pa.array(np.concatenate(removed)), pa.concat_arrays(kept)]

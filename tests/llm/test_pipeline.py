@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tarmac.session import read_table
+from tests.llm.conftest import text_rows
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -35,6 +36,16 @@ def test_stages_take_effect(spark, small_dir):
     assert all(row["n_chars"] == len(row["text"]) for row in cut.values())
 
 
+def test_cut_texts_keep_their_layout(spark):
+    """Made-up texts that repeat a passage at their beginning, in the middle and at their end."""
+    passage = "one two three\nfour five six seven eight nine ten eleven twelve thirteen fourteen"
+    code = "def naïve():\n    return 1\n\n"
+    texts = [passage, code + passage + "\n\tlast  line\n", passage + "\n  " + code, "class A:\n\n" + passage, code]
+    docs = text_rows(spark, [(i, text, "en", "a") for i, text in enumerate(texts)])
+    cut = {row["doc_id"]: row["text"] for row in STAGES["repeated passages"](spark, docs, "").collect()}
+    assert cut == {0: passage, 1: code + "\n\tlast  line\n", 2: "\n  " + code, 3: "class A:\n\n", 4: code}
+
+
 def test_whole_run(spark, small_dir):
     rows = corpus_pipeline.run(spark, small_dir).collect()
     assert 50 < len(rows) < 200
