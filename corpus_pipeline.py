@@ -29,9 +29,12 @@ def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in a language, which ``lang`` then names; null texts and those without letters go."""
+    """Documents with text in a language, which ``lang`` then names; null texts and those without letters go.
+
+    Where no document has a label to learn from, all others stay, in an undetermined language.
+    """
     samples = language.labelled_sample(docs, "doc_id", "text", "lang", passages=64, chars=320)
-    known = language.identify(set_aside(docs), samples).filter(F.col("lang_pred") != language.UNDETERMINED)
+    known = language.identify(set_aside(docs.filter(F.col("text").rlike(r"\p{L}"))), samples)
     return restored(known.withColumn("lang", F.col("lang_pred")), docs.columns)
 
 

@@ -36,6 +36,12 @@ def test_stages_take_effect(spark, small_dir):
     assert all(row["n_chars"] == len(row["text"]) for row in cut.values())
 
 
+def test_documents_without_any_label_stay(spark):
+    texts = ["Some words", "12 !", None, "", "Quelques mots"]
+    docs = text_rows(spark, [(i, text, None, "a") for i, text in enumerate(texts)])
+    assert sorted(row["doc_id"] for row in STAGES["language"](spark, docs, "").collect()) == [0, 4]
+
+
 def test_cut_texts_keep_their_layout(spark):
     """Made-up texts that repeat a passage at their beginning, in the middle and at their end."""
     passage = "one two three\nfour five six seven eight nine ten eleven twelve thirteen fourteen"
