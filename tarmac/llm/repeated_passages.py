@@ -1,6 +1,6 @@
-"""Removing passages that an earlier document has, by relative Lempel-Ziv parsing.
+"""Removing passages that an earlier document has, by looking up every window of words.
 
-Every document is written as factors copied from documents with smaller ids. The reference is
+What a document repeats is then listed as factors copied from documents with smaller ids. The reference is
 the whole corpus: each block of documents is indexed by the fingerprints of its windows of
 ``WINDOW`` words, and the shards of that index know the first document of every window. A
 factor starts at a window that an earlier document has and grows word by word while the same
