@@ -107,20 +107,28 @@ def best_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
         )
         climbing = materialize(moved.unionByName(climbing.filter("up is null")))
     leaves = climbing.filter("up is null").join(answered, key, "left_anti")
-    leaves = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), (F.col("total") / F.col("steps")).alias("path_score"))
+    leaves = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "steps", (F.col("total") / F.col("steps")).alias("path_score"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), "leaf_id")
     ranked = leaves.withColumn("branch", F.row_number().over(order))
-    chosen = ranked if branches is None else ranked.filter(F.col("branch") <= branches)
-    paths = chosen.withColumns({"message_id": F.col("leaf_id"), "back": F.lit(0).cast("bigint")})
-    for level, reach in enumerate(reaches):
+    chosen = materialize(ranked if branches is None else ranked.filter(F.col("branch") <= branches))
+    ends = chosen.withColumns({"message_id": F.col("leaf_id"), "back": F.lit(0).cast("bigint")})
+    # From the widest reach down, each level halves the steps between the messages known of a path. A
+    # path begins at the widest reach within its length, so all levels together handle few more rows
+    # than the paths have messages.
+    place = ["tree_id", "leaf_id", "branch", "path_score", "message_id", "back"]
+    paths = None
+    for level in reversed(range(len(reaches))):
+        begun = ends.filter(F.col("steps").between(2**level + 1, 2 ** (level + 1))).select(*place)
+        known = begun if paths is None else paths.unionByName(begun)
         here = F.struct("message_id", "back")
         there = F.struct(F.col("up").alias("message_id"), (F.col("back") + 2**level).alias("back"))
         paths = (
-            paths.join(reach, key, "left")
+            known.join(reaches[level], key, "left")
             .withColumn("at", F.explode(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))))
             .select("tree_id", "leaf_id", "branch", "path_score", "at.*")
         )
-    return paths
+    single = ends.filter("steps = 1").select(*place)
+    return single if paths is None else paths.unionByName(single)
 
 
 def _add_mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
