@@ -15,6 +15,7 @@ from tarmac.functions.util import as_col
 # A number with an optional sign and an optional plain decimal fraction ('12', '-3', '12.7', '.5'),
 # capturing the sign and the whole part; the lookahead demands at least one digit.
 _PLAIN_NUMBER = r"^(?<sign>[+-]?)(?=\.?[0-9])(?<whole>[0-9]*)(?:\.[0-9]*)?$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # A wall-clock time HH:mm:ss with hour 00-23.
 _CLOCK_HMS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 # A wall-clock time HHmm with hour 00-23.
@@ -39,7 +40,8 @@ def lenient_int(col: str | Column) -> Column:
 
 def iso_date_prefix(col: str | Column) -> Column:
     """The first ten characters read as ``yyyy-MM-dd``; anything else, or an impossible day, is NULL."""
-    return F.try_to_date(F.substring(as_col(col), 1, 10), "yyyy-MM-dd")
+    text = F.substring(as_col(col), 1, 10)
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def blank_to_null(col: str | Column) -> Column:

@@ -92,13 +92,15 @@ def prepare_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Columns named in ``keep`` are carried through unchanged after the clean columns.
     """
     report_date = iso_date_prefix("report_date")
-    typed = raw.select(
+    fields = F.struct(
         F.col("site_name").alias(REPORT_FIELDS["site_name"]),
         report_date.alias(REPORT_FIELDS["report_date"]),
         at_clock(report_date, "time_period_ending").alias(REPORT_FIELDS["time_period_ending"]),
-        *[lenient_int(c).alias(REPORT_FIELDS[c]) for c in INT_FIELDS],
-        *keep,
+        F.transform(F.array(*INT_FIELDS), lenient_int).alias("_ints"),
     )
+    # Unpacked as a one-row table, the fields are parsed once, and not again to filter by them.
+    parsed = raw.select(*keep, F.inline(F.array(fields)))
+    typed = parsed.withColumns({REPORT_FIELDS[c]: F.col("_ints")[i] for i, c in enumerate(INT_FIELDS)})
     clean = sanitize_names(drop_incomplete(typed, list(REPORT_FIELDS.values())))
     return expand_calendar(clean, "ReportDate", "TimePeriodEnding").select(*CLEAN_COLUMNS, *keep)
 

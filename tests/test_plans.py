@@ -18,6 +18,12 @@ def test_clean_pipeline_has_no_shuffle(spark, tables_dir):
     assert "Exchange" not in plan
 
 
+def test_clean_reports_parse_each_field_once(spark, tables_dir):
+    for job in (readings.sensor_reports_prepare, traffic.volume_by_month, traffic.site_monthly_rank):
+        plan = plan_text(job(spark, tables_dir))
+        assert plan.count("transform(array(time_interval") == 1
+
+
 def test_hourly_band_report_scans_once_and_prunes_columns(spark, tables_dir):
     plan = plan_text(traffic.small_vs_large_by_hour(spark, tables_dir))
     assert plan.count("FileScan parquet") == 1
