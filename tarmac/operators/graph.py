@@ -51,3 +51,40 @@ def shortest_legs(
         reached = materialize(reached.unionByName(fresh))
         frontier, frontier_size = fresh, fresh_size
         reached_size += fresh_size
+
+
+def pagerank(
+    edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85, error: float = 1e-4
+) -> DataFrame:
+    """``node, pagerank`` of a weighted directed graph; the values add up to 1.
+
+    A node passes its rank on along its edges in proportion to their weights; a node without
+    outgoing edges passes it to all nodes alike. Rounds stop when every value is sure to lie
+    within the share ``error`` of the exact solution: no node has less than ``(1 - damping) / n``,
+    and the distance left is at most the last round's change times ``damping / (1 - damping)``.
+    Edges with a null end or without a positive weight don't count. Each round costs one join and
+    one aggregate over the distinct edges.
+    """
+    links = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).alias("weight"))
+    links = links.filter("src is not null and dst is not null and weight > 0")
+    links = materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    out = links.groupBy("src").agg(F.sum("weight").alias("_all"))
+    shares = materialize(links.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_all")).alias("share")))
+    nodes = materialize(links.select(F.col("src").alias("node")).union(links.select("dst")).distinct())
+    n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("pagerank", F.lit(0.0))
+    enough = error * (1 - damping) ** 2 / (n * damping)
+    ranks = nodes.withColumns({"pagerank": F.lit(1.0 / n), "before": F.lit(0.0)})
+    while True:
+        passed = shares.join(ranks.select(F.col("node").alias("src"), "pagerank"), "src")
+        received = passed.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("pagerank") * F.col("share")).alias("got"))
+        step = materialize(ranks.join(received, "node", "left").fillna(0.0, ["got"]))
+        total, got, change = step.agg(
+            F.sum("pagerank"), F.sum("got"), F.sum(F.abs(F.col("pagerank") - F.col("before")))
+        ).first()
+        if change <= enough:
+            return step.select("node", (F.col("pagerank") / total).alias("pagerank"))
+        # What wasn't passed along edges belongs to nodes without any and goes to all alike.
+        everyone = (1 - damping + damping * (total - got)) / n
+        ranks = step.select("node", (F.col("got") * damping + everyone).alias("pagerank"), F.col("pagerank").alias("before"))
