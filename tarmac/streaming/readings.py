@@ -1,9 +1,9 @@
-"""Streaming jobs over landing sensor readings: live hourly volume and first-arrival dedup.
+"""Streaming jobs over landing sensor readings: live hourly volume, first arrivals, current readings.
 
-Both jobs reduce each micro-batch on its own and publish the small result under the batch's id.
-What several batches know of a window or a reading is put together when the result is read. So
-the order in which files arrive doesn't matter, no batch reads what earlier ones published, and
-no state outlives its batch.
+Each micro-batch is reduced on its own and published under its id, and a batch that is replayed
+replaces its earlier attempt. So neither the order in which files arrive nor a restart changes a
+result. Volumes of several batches are added up when they are read; readings are kept in tables
+with one row per reading, see ``tarmac.streaming.keyed``.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.plans.readings import clean_readings_sql, prepare_reports
+from tarmac.functions.util import quote
+from tarmac.plans.readings import CLEAN_COLUMNS, clean_readings_sql, prepare_reports
 from tarmac.session import new_work_dir
+from tarmac.streaming.keyed import KeyedTable
 from tarmac.streaming.incremental import publish_batch, read_published, run_available, stream_table
 
 # Readings landing more than this long after their slot are late.
@@ -23,6 +25,10 @@ ARRIVALS = (
     "ingested_at timestamp_ntz"
 )
 READING_KEY = ["site", "report_date", "slot"]
+CURRENT_KEY = ["SiteName", "ReportDate", "TimeInterval"]
+CURRENT = "SiteName string, ReportDate date, TimePeriodEnding timestamp_ntz, " + ", ".join(
+    [*(f"{quote(c)} int" for c in CLEAN_COLUMNS[3:]), "ingested_at timestamp_ntz"]
+)
 
 
 def timed_readings(readings: DataFrame) -> DataFrame:
@@ -94,30 +100,49 @@ def reading_keys(readings: DataFrame) -> DataFrame:
     return keyed.filter(complete)
 
 
-def earliest_arrivals(keyed: DataFrame) -> DataFrame:
-    """The row of each reading that landed first; of several at the same time any one."""
-    values = ["total_volume", "source_file", "ingested_at"]
-    first = F.min_by(F.struct(*values), F.coalesce("ingested_at", F.lit("9999-12-31").cast("timestamp_ntz")))
-    return keyed.groupBy(*READING_KEY).agg(first.alias("_first")).select(*READING_KEY, "_first.*")
-
-
 def stream_readings_dedup(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Each reading once, as it first landed, from readings that arrive in any order.
 
-    Each micro-batch publishes the earliest arrival of every reading that it has. The published
-    rows are the record of readings seen; the result takes the earliest of each over all
-    batches, so a reading that an earlier batch has too, or a replayed batch, changes nothing.
+    The readings passed through are saved as a keyed table, which is also the record of those seen:
+    a batch adds only readings that it lacks, or that landed before what it has. A restart, a
+    replayed batch and later copies add nothing.
     """
     out = out_dir or new_work_dir(spark, "readings-dedup")
+    landed = F.coalesce("ingested_at", F.lit("9999-12-31").cast("timestamp_ntz"))
+    passed = KeyedTable(spark, f"{out}/passed", ARRIVALS, READING_KEY, [landed], first=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(earliest_arrivals(batch), f"{out}/published", batch_id)
+        passed.publish(batch, batch_id, only_news=True)
 
     keyed = reading_keys(stream_table(spark, tables_dir, "sensor_reports", max_files))
     run_available(keyed.writeStream.foreachBatch(publish), f"{out}/checkpoint")
-    return earliest_arrivals(read_published(spark, f"{out}/published", ARRIVALS))
+    return passed.read()
+
+
+def current_readings(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The saved table of current clean readings, brought up to date with the reports landed since.
+
+    It has one row per site, day and slot: the reading that landed last, of several at the same
+    time the one with the largest total. Site names have no surrounding spaces. Reports start from
+    this table, so readings sent again count once and raw text is parsed once, when it lands.
+    """
+    out = out_dir or new_work_dir(spark, "current-readings")
+    names = [quote(c) for c in CLEAN_COLUMNS[3:10]]
+    current = KeyedTable(
+        spark, f"{out}/table", CURRENT, CURRENT_KEY, [F.col("ingested_at"), F.col("TotalVolume"), *map(F.col, names)]
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        clean = prepare_reports(batch, keep=["ingested_at"]).withColumn("SiteName", F.trim("SiteName"))
+        current.publish(clean.withColumn("ingested_at", F.col("ingested_at").cast("timestamp_ntz")), batch_id)
+
+    landing = stream_table(spark, tables_dir, "sensor_reports", max_files)
+    run_available(landing.writeStream.foreachBatch(publish), f"{out}/checkpoint")
+    return current.read()
 
 
 # --- Reference SQL (DuckDB) used by the tests ---------------------------------------------------
