@@ -72,13 +72,17 @@ def sensor_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_reports")
 
 
-def typed_readings(raw: DataFrame) -> DataFrame:
-    """Every landed row with measures as int, the date as a date and the clock as text (blank -> NULL)."""
+def typed_readings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every landed row with measures as int, the date as a date and the clock as text (blank -> NULL).
+
+    Columns named in ``keep`` are carried through unchanged after the others.
+    """
     return raw.select(
         F.col("site_name"),
         iso_date_prefix("report_date").alias("report_date"),
         blank_to_null("time_period_ending").alias("time_period_ending"),
         *[lenient_int(c).alias(c) for c in INT_FIELDS],
+        *keep,
     )
 
 

@@ -8,6 +8,7 @@ the good rows is one write job: it commits whole or not at all.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,31 @@ def insert_rows(df: DataFrame, name: str, columns: Mapping[str, str], overwrite:
     typed.write.insertInto(qualified(name), overwrite=overwrite)
 
 
+def publish_rows(df: DataFrame, name: str, columns: Mapping[str, str] | None = None) -> None:
+    """Make ``df`` the rows of table ``name``, creating the table if it is absent.
+
+    The rows are first saved whole in a new folder beside the table. One catalog step then points
+    the table there, so readers see the old rows or the new ones, and a failed run changes
+    nothing. Folders of earlier rows stay until the storage's own rules remove them. ``columns``
+    declares the types, by default those of ``df``; a table declared differently is declared anew.
+    """
+    spark = df.sparkSession
+    declared = dict(columns or df.dtypes)
+    typed = df.select(*[F.col(quote(c)).cast(_spark_type(t)).alias(c) for c, t in declared.items()])
+    database, _, table = name.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = f"{location.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+    typed.write.parquet(folder)
+    if spark.catalog.tableExists(name) and spark.table(qualified(name)).schema != typed.schema:
+        drop_table(spark, name)
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"{quote(c)} {t}" for c, t in declared.items())
+        spark.sql(f"CREATE TABLE {qualified(name)} ({cols}) USING parquet LOCATION '{folder}'")
+    else:
+        spark.sql(f"ALTER TABLE {qualified(name)} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(qualified(name))
+
+
 def table_rows(spark: SparkSession, name: str) -> int | None:
     """Number of rows in the table, or None when it does not exist."""
     if not spark.catalog.tableExists(name):
