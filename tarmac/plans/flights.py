@@ -55,22 +55,27 @@ def normalized_tables(flights: DataFrame, airports: DataFrame) -> dict[str, Data
 
 
 def denormalized(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rebuild wide flights from the normalised tables, for the origin airport.
+    """Rebuild wide flights from the normalised tables, for the origin airport."""
+    wide = with_origin_details(tables["delays"], tables)
+    return wide.select("date", "delay", "origin", "destination", "distance", "City", "State", "Country")
+
+
+def with_origin_details(delays: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Widen rows that have ``origin`` and ``destination`` from the other normalised tables.
 
-    Delays look up routes on both codes, codes on origin = IATA and states on the code's
+    Rows look up routes on both codes, codes on origin = IATA and states on the code's
     State. Plain equality: NULL never matches and repeated dimension keys multiply rows.
     """
     # Routes come from the facts themselves: save them once, then check their size.
     routes = bounded_broadcast(tables["routes"], save=True)
-    wide = denormalize(
-        tables["delays"],
+    return denormalize(
+        delays,
         [
             (routes, ["origin", "destination"]),
             (tables["codes"], [("origin", "IATA")]),
             (tables["states"], ["State"]),
         ],
     )
-    return wide.select("date", "delay", "origin", "destination", "distance", "City", "State", "Country")
 
 
 def is_late(delay: str = "delay"):
@@ -177,10 +182,17 @@ def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def origin_state_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flights and mean delay by the origin airport's state and country, over the denormalised flights."""
-    wide = denormalize_flights(spark, tables_dir)
-    return wide.groupBy("State", "Country").agg(
-        F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("mean_delay")
+    """Flights and mean delay by the origin airport's state and country, over the denormalised flights.
+
+    Flights are first counted per route; lookups then meet routes, not flights.
+    """
+    tables = normalized_tables(flights_table(spark, tables_dir), airports_table(spark, tables_dir))
+    per_route = tables["delays"].groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("delay").alias("_total"), F.count("delay").alias("_known")
+    )
+    known = F.sum("_known")
+    return with_origin_details(per_route, tables).groupBy("State", "Country").agg(
+        F.sum("flights").alias("flights"), (F.sum("_total") / F.when(known > 0, known)).alias("mean_delay")
     )
 
 

@@ -7,11 +7,13 @@ regression, and the clustering distributed k-means over one short vector per sit
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,10 @@ from tarmac.session import materialize
 FORECAST_SPLIT = "2020-07-01"
 # Share of flight examples used for training; the rest test the classifier.
 TRAIN_PERCENT = 80
-# L2 penalty of the delay-risk regression; keeps rarely seen airport codes from overfitting.
+# Columns whose values have late odds of their own, and how many average flights each value is given.
+ODDS_OF = ["origin", "destination", "hour"]
+PRIOR_FLIGHTS = 100
+# L2 penalty of the delay-risk regression.
 REGULARIZATION = 0.03
 # Number of traffic-profile clusters; k-means returns fewer when fewer sites differ.
 PROFILE_CLUSTERS = 4
@@ -118,39 +123,40 @@ def delay_examples(flights: DataFrame) -> DataFrame:
         F.coalesce(F.hour(hhmm_clock("date", 1)), F.lit(24)).cast("double").alias("hour"),
         F.coalesce(F.hour(hhmm_clock("date", 1)), F.lit(12)).cast("double").alias("hour_of_day"),
         F.coalesce(F.col("distance"), F.lit(0)).cast("double").alias("distance"),
-        F.col("distance").isNull().cast("double").alias("distance_missing"),
         (F.col("delay") > LATE_MINUTES).cast("double").alias("label"),
         (F.pmod(content, F.lit(100)) < TRAIN_PERCENT).alias("in_training"),
     )
 
 
+def late_odds(train: DataFrame, col: str, overall: float) -> DataFrame:
+    """``col`` and ``<col>_odds``: the log odds of a late departure for each of its values.
+
+    Each value is given ``PRIOR_FLIGHTS`` flights with the ``overall`` late rate, so codes seen rarely
+    stay close to it.
+    """
+    rate = (F.sum("label") + overall * PRIOR_FLIGHTS) / (F.count(F.lit(1)) + PRIOR_FLIGHTS)
+    rates = train.groupBy(col).agg(rate.alias("_rate"))
+    return rates.select(col, F.log(F.col("_rate") / (1.0 - F.col("_rate"))).alias(f"{col}_odds"))
+
+
 def delay_risk_pipeline(reg: float = REGULARIZATION) -> Pipeline:
-    """Index and one-hot encode the codes and the hour (hour 24 standing for no valid lift-off),
-    keep the hour also as a number so the daily trend is one weight, and fit a regularised
-    logistic regression."""
-    index = StringIndexer(
-        inputCols=["origin", "destination"], outputCols=["origin_i", "destination_i"], handleInvalid="keep"
-    )
-    encode = OneHotEncoder(
-        inputCols=["origin_i", "destination_i", "hour"],
-        outputCols=["origin_v", "destination_v", "hour_v"],
-        handleInvalid="keep",
-    )
+    """A regularised logistic regression on the late odds of codes and hour, the hour of day and the distance."""
     assemble = VectorAssembler(
-        inputCols=["origin_v", "destination_v", "hour_v", "hour_of_day", "distance", "distance_missing"],
-        outputCol="features",
+        inputCols=[*(f"{c}_odds" for c in ODDS_OF), "hour_of_day", "distance"], outputCol="features"
     )
-    model = LogisticRegression(maxIter=50, regParam=reg, standardization=True)
-    return Pipeline(stages=[index, encode, assemble, model])
+    return Pipeline(stages=[assemble, LogisticRegression(maxIter=50, regParam=reg, standardization=True)])
 
 
 def delay_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a late-departure classifier on 80% of flights and report its test AUC."""
     examples = delay_examples(flights_table(spark, tables_dir))
-    train = examples.filter("in_training")
-    test = examples.filter(~F.col("in_training"))
-    model = delay_risk_pipeline().fit(train)
-    scored = model.transform(test)
+    rated, train = examples, examples.filter("in_training")
+    overall = min(max(train.agg(F.avg("label")).first()[0] or 0.0, 1e-6), 1 - 1e-6)
+    for col in ODDS_OF:
+        odds = bounded_broadcast(late_odds(train, col, overall), save=True)
+        rated = rated.join(odds, col, "left").fillna(math.log(overall / (1 - overall)), [f"{col}_odds"])
+    test = rated.filter("not in_training")
+    scored = delay_risk_pipeline().fit(rated.filter("in_training")).transform(test)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
     return test.agg(
         F.count(F.lit(1)).alias("test_rows"),

@@ -84,10 +84,9 @@ def test_volume_forecast_beats_the_site_hour_mean(spark, tables_dir, duck):
     assert row.mae <= row.baseline_mae
 
 
-def test_delay_risk_model_ranks_late_flights(spark):
-    # The smallest table set leaves under a thousand test flights, too few to learn from;
-    # the model is evaluated on the next scale up.
-    folder = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.001", "odd", "sf0.01"])
+def test_delay_risk_model_ranks_late_flights(spark, tables):
+    folder = os.path.join(data_root(), tables)
     row = models.delay_risk_model(spark, folder).collect()[0]
     examples = duck_connection(folder).sql("SELECT count(*) FROM flights WHERE delay IS NOT NULL").fetchall()[0][0]
     assert 0.1 * examples < row.test_rows < 0.3 * examples
