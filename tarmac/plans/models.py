@@ -83,13 +83,13 @@ def predict_volume(model: dict[str, DataFrame], readings: DataFrame) -> DataFram
     return out.withColumns({"baseline": baseline, "prediction": prediction})
 
 
-def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def volume_forecast(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Forecast each reading's volume from site, hour, weekday and month; score it on later readings.
 
     Returns the number of test readings, the forecast's mean absolute error and that of the
     site-hour mean it refines.
     """
-    clean = with_site(clean_readings(spark, tables_dir)).select(
+    clean = with_site(clean_readings(spark, tables_dir, clean)).select(
         "site",
         F.col("TimePeriodEndingHour").alias("hour"),
         F.col("ReportDateWeekday").alias("weekday"),
@@ -186,12 +186,14 @@ def weekly_profiles(clean: DataFrame) -> DataFrame:
     return per_site.select("site", "total_volume", F.transform(share, lambda x: F.coalesce(x, F.lit(0.0))).alias("profile"))
 
 
-def site_profile_clusters(spark: SparkSession, tables_dir: str, clusters: int = PROFILE_CLUSTERS) -> DataFrame:
+def site_profile_clusters(
+    spark: SparkSession, tables_dir: str, clean: DataFrame | None = None, clusters: int = PROFILE_CLUSTERS
+) -> DataFrame:
     """Group sites by the shape of their weekly traffic profile (k-means on volume shares).
 
     Returns each site's cluster, total volume, weekend share of volume and busiest hour.
     """
-    profiles = weekly_profiles(clean_readings(spark, tables_dir)).withColumn(
+    profiles = weekly_profiles(clean_readings(spark, tables_dir, clean)).withColumn(
         "features", array_to_vector("profile")
     )
     clustered = KMeans(k=clusters, seed=7, featuresCol="features").fit(profiles).transform(profiles)

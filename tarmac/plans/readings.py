@@ -22,6 +22,7 @@ from tarmac.functions.calendar import expand_calendar
 from tarmac.functions.parsing import at_clock, blank_to_null, iso_date_prefix, lenient_int
 from tarmac.operators.columns import drop_incomplete, sanitize_names
 from tarmac.session import read_table
+from tarmac.sources.files import read_parquet, write_parquet
 
 # The ten report fields: name in the landed table -> name used by the report API and files.
 REPORT_FIELDS = {
@@ -109,8 +110,18 @@ def prepare_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return expand_calendar(clean, "ReportDate", "TimePeriodEnding").select(*CLEAN_COLUMNS, *keep)
 
 
-def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare_reports(sensor_reports(spark, tables_dir))
+def clean_readings(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """The clean table that a report starts from: ``clean`` where it is given, else parsed from the landed rows.
+
+    Every report on clean readings takes ``clean``, so many reports can share one saved table.
+    """
+    return clean if clean is not None else prepare_reports(sensor_reports(spark, tables_dir))
+
+
+def save_clean_readings(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Parse the landed rows once, save the clean table at ``path``, and return it read back."""
+    write_parquet(clean_readings(spark, tables_dir), path)
+    return read_parquet(spark, path)
 
 
 def sensor_reports_typed(spark: SparkSession, tables_dir: str) -> DataFrame:

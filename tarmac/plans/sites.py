@@ -85,10 +85,10 @@ def site_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_periods(read_table(spark, tables_dir, "site_docs"))
 
 
-def site_volume_with_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_volume_with_location(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Total clean volume per site with the site's id, location and status from the directory."""
     totals = (
-        with_site(clean_readings(spark, tables_dir))
+        with_site(clean_readings(spark, tables_dir, clean))
         .groupBy("site")
         .agg(F.sum("TotalVolume").alias("total_volume"))
     )

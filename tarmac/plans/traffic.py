@@ -97,24 +97,24 @@ def small_vs_large(typed: DataFrame) -> DataFrame:
 # --- Jobs ----------------------------------------------------------------------------------------
 
 
-def volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def volume_by_month(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Total traffic volume per calendar month number, pooling years, from the clean readings."""
-    return monthly_volume(clean_readings(spark, tables_dir))
+    return monthly_volume(clean_readings(spark, tables_dir, clean))
 
 
-def length_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def length_volume_by_month(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Totals of the four vehicle-length bands per month number, from the clean readings."""
-    return band_totals_by_month(clean_readings(spark, tables_dir))
+    return band_totals_by_month(clean_readings(spark, tables_dir, clean))
 
 
-def length_mean_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def length_mean_by_hour(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Mean of each vehicle-length band per hour of day, from the clean readings."""
-    return band_means_by_hour(clean_readings(spark, tables_dir))
+    return band_means_by_hour(clean_readings(spark, tables_dir, clean))
 
 
-def mean_volume_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mean_volume_by_weekday(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Mean total volume of a 15-minute reading per weekday number, from the clean readings."""
-    return weekday_mean_volume(clean_readings(spark, tables_dir))
+    return weekday_mean_volume(clean_readings(spark, tables_dir, clean))
 
 
 def volume_by_month_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,21 +165,21 @@ def null_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def calendar_fields_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calendar_fields_named(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean readings with year, month and day read from the date's text and the weekday's name."""
-    clean = clean_readings(spark, tables_dir).select("SiteName", "TimeInterval", "ReportDate")
+    clean = clean_readings(spark, tables_dir, clean).select("SiteName", "TimeInterval", "ReportDate")
     return expand_calendar_named(clean, "ReportDate")
 
 
-def top_sites_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_sites_by_volume(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """The ten sites with the largest total clean volume, ranked 1..10 (ties by site)."""
-    totals = summarize(with_site(clean_readings(spark, tables_dir)), ["site"], ["TotalVolume"])
+    totals = summarize(with_site(clean_readings(spark, tables_dir, clean)), ["site"], ["TotalVolume"])
     return top_k(totals, 10, [F.desc("TotalVolume"), F.asc("site")])
 
 
-def site_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_daily_volume(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Daily total volume and reading count per site."""
-    return daily_site_totals(clean_readings(spark, tables_dir))
+    return daily_site_totals(clean_readings(spark, tables_dir, clean))
 
 
 def daily_site_totals(clean: DataFrame) -> DataFrame:
@@ -190,9 +190,9 @@ def daily_site_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def mean_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mean_speed_by_hour(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Plain mean of the reported speed per hour of day, with the number of readings."""
-    clean = clean_readings(spark, tables_dir)
+    clean = clean_readings(spark, tables_dir, clean)
     return (
         clean.groupBy(F.col("TimePeriodEndingHour").alias("hour"))
         .agg(F.avg("Avgmph").alias("mean_mph"), F.count(F.lit(1)).alias("readings"))
@@ -200,18 +200,18 @@ def mean_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def weekday_hour_volume_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_hour_volume_grid(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Weekday by hour grid of total volume: one row per weekday, columns h00..h23."""
-    clean = clean_readings(spark, tables_dir).select(
+    clean = clean_readings(spark, tables_dir, clean).select(
         F.col("ReportDateWeekday").alias("weekday"), "TimePeriodEndingHour", "TotalVolume"
     )
     grid = pivot_sum(clean, "weekday", "TimePeriodEndingHour", range(24), "TotalVolume", "h{:02d}")
     return grid.orderBy("weekday")
 
 
-def heavy_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def heavy_share_by_month(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Share of long vehicles (661 cm and over) in each calendar month's traffic."""
-    clean = clean_readings(spark, tables_dir)
+    clean = clean_readings(spark, tables_dir, clean)
     bands = [F.col(f"`{b}`").cast("bigint") for b in CLEAN_BANDS]
     out = clean.groupBy(
         F.col("ReportDateYear").alias("year"), F.col("ReportDateMonth").alias("month")
@@ -223,9 +223,9 @@ def heavy_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("heavy_share", share).orderBy("year", "month")
 
 
-def year_over_year_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def year_over_year_monthly_volume(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Each month's 2020 total volume against the same month in 2019."""
-    clean = clean_readings(spark, tables_dir).filter(F.col("ReportDateYear").isin(2019, 2020))
+    clean = clean_readings(spark, tables_dir, clean).filter(F.col("ReportDateYear").isin(2019, 2020))
     out = clean.groupBy(F.col("ReportDateMonth").alias("month")).agg(
         F.sum(F.when(F.col("ReportDateYear") == 2019, F.col("TotalVolume"))).alias("total_2019"),
         F.sum(F.when(F.col("ReportDateYear") == 2020, F.col("TotalVolume"))).alias("total_2020"),
@@ -237,22 +237,22 @@ def year_over_year_monthly_volume(spark: SparkSession, tables_dir: str) -> DataF
     return out.withColumn("change", change).orderBy("month")
 
 
-def site_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_monthly_rank(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Sites ranked by total volume within each calendar month (distinct ranks, ties by site)."""
-    clean = with_site(clean_readings(spark, tables_dir))
+    clean = with_site(clean_readings(spark, tables_dir, clean))
     totals = clean.groupBy(
         F.col("ReportDateYear").alias("year"), F.col("ReportDateMonth").alias("month"), "site"
     ).agg(F.sum("TotalVolume").alias("total_volume"))
     return rank_within(totals, ["year", "month"], [F.desc("total_volume"), F.asc("site")])
 
 
-def peak_hour_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_hour_by_site(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Per site, the hour of day with the highest mean volume per reading (ties to the earlier hour).
 
     Two aggregates and no window: the per-(site, hour) means are reduced per site with a max
     over (mean, -hour), so a site's rows never have to meet in one task.
     """
-    clean = with_site(clean_readings(spark, tables_dir))
+    clean = with_site(clean_readings(spark, tables_dir, clean))
     hourly = clean.groupBy("site", F.col("TimePeriodEndingHour").alias("hour")).agg(
         F.avg("TotalVolume").alias("mean_volume"), F.count(F.lit(1)).alias("readings")
     )
@@ -272,14 +272,14 @@ def peak_hour_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 CONGESTED_SPEED_SHARE = 0.9
 
 
-def congested_hours_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+def congested_hours_by_site(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Per site, the hours of day whose mean speed is well below the site's usual speed while
     their mean volume is above the site's usual volume.
 
     Both levels are grouped aggregates (per site and hour, then per site from those sums), so
     a busy site is never gathered in one task; the per-site figures join back by site.
     """
-    clean = with_site(clean_readings(spark, tables_dir))
+    clean = with_site(clean_readings(spark, tables_dir, clean))
     hourly = clean.groupBy("site", F.col("TimePeriodEndingHour").alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum("Avgmph").alias("_mph"),
@@ -304,12 +304,12 @@ def congested_hours_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def band_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def band_total_mismatch(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean readings whose total differs from the sum of the four length bands.
 
     A sum or difference outside the int range is NULL; the row is still reported.
     """
-    return band_mismatches(clean_readings(spark, tables_dir))
+    return band_mismatches(clean_readings(spark, tables_dir, clean))
 
 
 def band_mismatches(clean: DataFrame) -> DataFrame:
