@@ -18,7 +18,7 @@ from tarmac.session import read_table
 K = 3
 BINS_LOG2 = 5
 TUPLE = 2
-_PLACE_BITS = 24  # positions in a text; the other bits of a packed value sort before them
+_PLACE_BITS = 31  # positions in a text, up to the longest array; the other bits of a packed value sort before them
 _PLACES = (1 << _PLACE_BITS) - 1
 
 

@@ -14,6 +14,7 @@ import base64
 import gzip
 import hashlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def _record(headers: dict[str, object], block: bytes) -> bytes:
 def page_records(key: str, url: str, digest: str, refers_to: str | None, payload: bytes) -> Iterator[bytes]:
     """The record of one page, in segments where it is long."""
     name = f"<urn:page:{key}:{digest}>"
-    target = "".join(c for c in url if c.isprintable())
+    target = "".join(c if c.isprintable() and not c.isspace() else quote(c) for c in url)
     headers = {"WARC-Record-ID": name, "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": target}
     headers |= {"WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
@@ -112,25 +113,42 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", least_b
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip", lineSep=END.decode())
 
 
+def _headers(block: bytes) -> tuple[str, dict[str, str]]:
+    """First line and fields of a header block; field names in lower case, folded lines joined."""
+    first, *lines = block.decode("utf-8", "replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    fields = (line.partition(":") for line in lines)
+    return first, {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of every record of an archive."""
+    """Headers, with names in lower case, and block of every record of an archive."""
     at = 0
     while at < len(archive):
         stop = archive.index(END, at)
-        lines = archive[at:stop].decode("utf-8").split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines[1:])
+        version, headers = _headers(archive[at:stop])
+        if not version.startswith("WARC/"):
+            raise ValueError("a record does not begin with its version")
         begin = stop + len(END)
-        at = begin + int(headers["Content-Length"])
+        at = begin + int(headers["content-length"])
         yield headers, archive[begin:at]
         at += len(END)
 
 
-def _payload(block: bytes, total: int, digest: str) -> bytes:
-    """The payload of a whole block, checked against its length and digest."""
-    if len(block) != total:
-        raise ValueError("a record's segments are not as long as it says")
-    payload = unchunked(block[block.index(END) + len(END) :])
-    if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def payload_of(block: bytes, digest: str | None) -> bytes:
+    """What a response block delivers, without HTTP headers and chunk framing.
+
+    A SHA-1 digest has to be that of the payload or, as some writers have it, of the body as it was sent.
+    """
+    body = payload = block
+    if block.startswith(b"HTTP/"):
+        head, _, body = block.partition(END)
+        coding = _headers(head)[1].get("transfer-encoding", "")
+        payload = unchunked(body) if coding.lower().endswith("chunked") else body
+    if digest is not None and digest not in (_digest(payload), _digest(body)):
         raise ValueError("a payload does not have the digest that its record gives")
     return payload
 
@@ -139,8 +157,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Response and revisit records of the archives in ``path``, segments put together again.
 
     ``record_id``, ``record_type``, ``refers_to``, ``payload_digest`` and ``payload`` (null for
-    a revisit). A record that was written several times is returned as often. Broken framing,
-    missing segments and wrong digests end the job with an error.
+    a revisit). Records of other types are passed over. Digests are checked where a record has
+    one by SHA-1; ``payload_digest`` is that of the payload, or what a revisit says. A record that
+    was written several times is returned as often. Broken framing, missing segments and wrong
+    digests end the job with an error.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     names = ["record_id", "record_type", "refers_to", "payload_digest", "payload", "number", "total", "segment"]
@@ -154,13 +174,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for content in batch["content"]:
                 rows = []
                 for headers, block in parse_records(gzip.decompress(content.as_py())):
-                    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-                    number, total = headers.get("WARC-Segment-Number"), headers.get("WARC-Segment-Total-Length")
-                    name = headers.get("WARC-Segment-Origin-ID", headers["WARC-Record-ID"])
-                    whole = headers["WARC-Type"] == "response" and number is None
-                    row = [name, headers["WARC-Type"], headers.get("WARC-Refers-To"), digest]
-                    row += [_payload(block, len(block), digest) if whole else None, number and int(number)]
-                    row += [total and int(total), block if number else None]
+                    kind = headers["warc-type"]
+                    if kind not in ("response", "revisit", "continuation"):
+                        if "warc-segment-number" not in headers:
+                            continue
+                        block = b""  # kept to tell whose the continuations are
+                    given = headers.get("warc-payload-digest", "")
+                    digest = given[5:] if given.lower().startswith("sha1:") else None
+                    number, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length")
+                    name = headers.get("warc-segment-origin-id", headers["warc-record-id"])
+                    whole = kind == "response" and number is None
+                    payload = payload_of(block, digest) if whole else None
+                    row = [name, kind, headers.get("warc-refers-to"), _digest(payload) if whole else digest]
+                    row += [payload, number and int(number), total and int(total), block if number else None]
                     rows.append(dict(zip(names, row, strict=True)))
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
@@ -174,6 +200,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         records.filter("number is not null")
         .groupBy("record_id", "number")
         .agg(
+            F.max(F.when(F.col("number") == 1, F.col("record_type"))).alias("record_type"),
             F.max("total").alias("total"),
             F.max("payload_digest").alias("payload_digest"),
             F.any_value("segment").alias("segment"),
@@ -181,19 +208,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         )
         .groupBy("record_id")
         .agg(
+            F.max("record_type").alias("record_type"),
             F.max("total").alias("total"),
             F.max("payload_digest").alias("payload_digest"),
             F.array_sort(F.collect_list(F.struct("number", "segment"))).alias("segments"),
             F.min("copies").alias("copies"),
         )
+        # Without a first segment the length won't be right, which is an error.
+        .filter("record_type = 'response' or record_type is null")
     )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = b"".join(segment["segment"] for segment in row["segments"])
-                payload = _payload(block, row["total"] or -1, row["payload_digest"])
-                found = [row["record_id"], "response", None, row["payload_digest"], payload]
+                if len(block) != row["total"]:
+                    raise ValueError("a record's segments are not as long as it says")
+                payload = payload_of(block, row["payload_digest"])
+                found = [row["record_id"], "response", None, _digest(payload), payload]
                 columns = [pa.array([value] * row["copies"], kind) for value, kind in zip(found, arrow.types, strict=False)]
                 yield pa.RecordBatch.from_arrays(columns, names=names[:5])
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import struct
 
+import xxhash
 from pyspark.sql import functions as F
 
 from tarmac.llm import fingerprints
@@ -17,6 +20,49 @@ def marks(spark, texts):
     return [row["mark"] for row in found.orderBy("doc_id").collect()]
 
 
+def spark_hash(*values):
+    """Spark's xxhash64 of text and 64-bit numbers; the last value may be a 32-bit number ``(n,)``."""
+    seed = 42
+    for value in values:
+        if isinstance(value, tuple):
+            data = struct.pack("<i", *value)
+        else:
+            data = value.encode() if isinstance(value, str) else struct.pack("<Q", value % 2**64)
+        seed = xxhash.xxh64_intdigest(data, seed=seed)
+    return seed
+
+
+def plain_mark(text):
+    """Order MinHash step by step: numbered runs, the two least of each of 32 bins, in text order."""
+    words = [spark_hash(word) for word in re.split(r"[\x20\x09-\x0D]+", text or "") if word]
+    runs = [spark_hash(*words[i : i + 3]) for i in range(len(words))]
+    seen, drawn = {}, []
+    for place in range(len(runs)):
+        kept = runs[place] >> 31
+        nth = seen[kept] = seen.get(kept, -1) + 1
+        drawn.append((spark_hash(kept, (nth,)) >> 32, place))
+    mark = []
+    for number in range(32):
+        least = sorted(value for value in drawn if value[0] >> 27 == number)[:2]
+        chosen = [runs[place] for _, place in sorted(least, key=lambda value: value[1])]
+        joined = []
+        for run in chosen:
+            joined = [spark_hash(*joined, run)]
+        mark.append(joined[0] % 2**32 if chosen else None)
+    return mark
+
+
+def test_fingerprints_equal_the_plain_ones(spark):
+    draw = random.Random(2)
+    texts = [None, "", "one", "one two", "go " * 200, "a b\x85c\x1cd\te\nf é 你好"]
+    texts += [" ".join(f"w{draw.randrange(size)}" for _ in range(size * 2)) for size in (3, 20, 300, 3000)]
+    assert marks(spark, texts) == [plain_mark(text) for text in texts]
+
+
+def test_positions_reach_as_far_as_arrays_do():
+    assert fingerprints._PLACES == 2**31 - 1
+
+
 def same(a, b):
     return sum(x == y for x, y in zip(a, b, strict=True) if x is not None)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -54,6 +55,42 @@ def test_no_pages(spark, pages):
     assert read_back(spark, pages.limit(0)) == []
 
 
+def record(kind, block, **headers):
+    """A made-up record as other programs write them."""
+    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID:<urn:{len(block)}:{kind}>", f"content-length: {len(block)}"]
+    lines += [f"{name.replace('_', '-')}: {value}" for name, value in headers.items()]
+    return "\r\n".join(["WARC/1.0", *lines]).encode() + warc.END + block + warc.END
+
+
+def test_archives_of_other_programs(spark, tmp_path):
+    """Made-up records: other types, a plain and a chunked response, digests of both kinds or none, and no HTTP."""
+    html = "<p>é</p>".encode()
+    sha = lambda body: "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+    plain = b"HTTP/1.0 200 OK\r\nX-Long: a\r\n b" + warc.END + html
+    framed = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked" + warc.END + warc.chunked(html)
+    records = [
+        record("warcinfo", b"software: x\r\n"),
+        record("request", b"GET / HTTP/1.1" + warc.END),
+        record("response", plain),
+        record("response", framed, WARC_Payload_Digest=sha(warc.chunked(html))),
+        record("response", b"20200101\r\nname. A 1.2.3.4", WARC_Payload_Digest="md5:abc"),
+        record("revisit", b"", WARC_Refers_To="<urn:1>"),
+        record("resource", b"part", WARC_Segment_Number=1),
+        record("continuation", b"rest", WARC_Segment_Number=2, WARC_Segment_Origin_ID="<urn:4:resource>", WARC_Segment_Total_Length=8),
+    ]
+    # One gzip member for each record, as is usual.
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in records))
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    found = sorted((r.record_type, bytes(r.payload or b""), r.payload_digest) for r in rows)
+    dns = b"20200101\r\nname. A 1.2.3.4"
+    assert found == sorted(
+        [("response", html, sha(html)[5:])] * 2 + [("response", dns, sha(dns)[5:]), ("revisit", b"", None)], key=lambda r: (r[0], r[1])
+    )
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record("response", plain, WARC_Payload_Digest=sha(b"other"))))
+    with pytest.raises(Exception, match="does not have the digest"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
 def test_broken_framing():
     assert warc.unchunked(warc.chunked(b"")) == b""
     assert warc.unchunked(b"3;name=x\r\nabc\r\n2\r\nde\r\n0\r\n\r\n") == b"abcde"
@@ -62,13 +99,14 @@ def test_broken_framing():
             warc.unchunked(body)
 
 
-def test_missing_segment_is_an_error(spark):
+@pytest.mark.parametrize("lost", [0, 1])
+def test_missing_segment_is_an_error(spark, lost):
     records = list(warc.page_records("1", "u", "D", None, LONG.encode()))
     assert len(records) > 3
     headers = [next(warc.parse_records(record + warc.END))[0] for record in records]
-    assert [int(h["WARC-Segment-Number"]) for h in headers] == list(range(1, len(records) + 1))
+    assert [int(h["warc-segment-number"]) for h in headers] == list(range(1, len(records) + 1))
     path = new_work_dir(spark, "archives")
-    kept = [(record.decode("latin-1").encode("latin-1"),) for record in records[:1] + records[2:]]
+    kept = [(record.decode("latin-1").encode("latin-1"),) for record in records[:lost] + records[lost + 1 :]]
     lines = spark.createDataFrame(kept, "record binary").selectExpr("cast(record as string)")
     lines.write.text(path, compression="gzip", lineSep=warc.END.decode())
     with pytest.raises(Exception, match="segments are not as long"):
