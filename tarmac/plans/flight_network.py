@@ -68,9 +68,9 @@ def airport_importance(clean: DataFrame) -> DataFrame:
     return pagerank(routes, "origin", "destination", "flights").withColumnRenamed("node", "code")
 
 
-def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Airports by their importance in the network of flights."""
-    return airport_importance(flights_prepare(spark, tables_dir))
+def airport_pagerank(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """Airports by their importance in the network of flights: of ``clean`` where it is given, else prepared anew."""
+    return airport_importance(clean if clean is not None else flights_prepare(spark, tables_dir))
 
 
 def busiest_hours(clean: DataFrame) -> DataFrame:
@@ -97,9 +97,9 @@ def busiest_hours(clean: DataFrame) -> DataFrame:
     return spans.groupBy("code").agg(best).select("code", start.alias("start"), "best.movements", "best.departures", "best.arrivals")
 
 
-def airport_busy_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each airport's busiest 60 minutes of the day, departures and arrivals together."""
-    return busiest_hours(flights_prepare(spark, tables_dir))
+def airport_busy_hour(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """Each airport's busiest 60 minutes of the day, from ``clean`` flights where they are given."""
+    return busiest_hours(clean if clean is not None else flights_prepare(spark, tables_dir))
 
 
 # --- Reference SQL (DuckDB) used by the tests ---------------------------------------------------

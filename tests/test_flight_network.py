@@ -21,7 +21,7 @@ def test_clean_flights_and_busy_hours_match_sql(spark, folder, tmp_path):
     tables, con = folder
     clean = network.flights_prepare(spark, tables, str(tmp_path))
     assert_matches_sql(clean, con, network.CLEAN_FLIGHTS_SQL)
-    assert_matches_sql(network.busiest_hours(clean), con, network.AIRPORT_BUSY_HOUR_SQL)
+    assert_matches_sql(network.airport_busy_hour(spark, tables, clean), con, network.AIRPORT_BUSY_HOUR_SQL)
     aside = spark.read.parquet(str(tmp_path / "quarantine"))
     assert clean.count() + aside.count() == flights_table(spark, tables).count()
     assert aside.filter("size(reasons) = 0").isEmpty()
