@@ -41,6 +41,20 @@ def smoothed_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return raised.select(margin, (F.col("part") / F.lit(whole)).alias("target"))
 
 
+def given_targets(cells: DataFrame, margin: str, wanted: DataFrame) -> DataFrame:
+    """``wanted`` shares (``margin``, ``target``) of those values that have tokens, scaled to sum to 1.
+
+    A value named twice counts with the sum of its shares; null and negative shares count as 0.
+    """
+    named = wanted.groupBy(F.col(margin).alias("_value")).agg(F.sum(F.greatest("target", F.lit(0.0))).alias("_part"))
+    had = cells.select(margin).distinct()
+    present = had.join(named, F.col(margin).eqNullSafe(F.col("_value"))).select(margin, F.col("_part").cast("double"))
+    whole = present.agg(F.sum("_part")).first()[0]
+    if not whole and not had.isEmpty():
+        raise ValueError(f"No {margin} with a target above 0 has any tokens")
+    return present.select(margin, (F.col("_part") / F.lit(whole)).alias("target"))
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 12) -> DataFrame:
     """Cells (margins, ``tokens``) with ``weight``: shares that fit every margin's ``target``.
 
@@ -72,9 +86,14 @@ def mix(
     share: float = 0.75,
     topic: Column | None = None,
     seed: int = 17,
+    targets: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """``docs`` with ``topic``, ``tokens``, ``weight``, ``probability``, ``sampled`` and ``copies``.
 
+    ``targets`` may give tables of shares (columns named like the margin, and ``target``) for ``source``, ``lang``
+    and ``topic``. Values missing there are left out of the sample. A margin without a table gets the shares that
+    documents have, smoothed by ``power``. ``topic`` is a column of topics, by default rough forms of text.
+
     ``tokens`` counts words (null text: none). ``copies`` says how often the sample has a
     document. Its expected value is in proportion to the cell's raked weight over the cell's tokens,
     such that the sample has ``share`` times all tokens; whole copies are certain, and a draw decides
@@ -94,12 +113,18 @@ def mix(
     ).drop(*taken)
     sized = sized.withColumnsRenamed({"_topic": "topic", "_tokens": "tokens"})
     cells = materialize(sized.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0"))
-    targets = {margin: smoothed_targets(cells, margin, power) for margin in MARGINS}
-    wanted = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    rates = rake(cells, targets).select(
+    given = targets or {}
+    if unknown := set(given) - set(MARGINS):
+        raise ValueError(f"Targets for {sorted(unknown)}, which are none of {MARGINS}")
+    wanted = {
+        margin: given_targets(cells, margin, given[margin]) if margin in given else smoothed_targets(cells, margin, power)
+        for margin in MARGINS
+    }
+    size = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    rates = rake(cells, wanted).select(
         *[F.col(margin).alias(f"_{margin}") for margin in MARGINS],
         "weight",
-        (F.col("weight") * F.lit(float(wanted)) / F.col("tokens")).alias("_rate"),
+        (F.col("weight") * F.lit(float(size)) / F.col("tokens")).alias("_rate"),
     )
     same_cell = [sized[margin].eqNullSafe(rates[f"_{margin}"]) for margin in MARGINS]
     return (

@@ -65,7 +65,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def signatures(docs: DataFrame, id_col: str, text: str, size: int) -> DataFrame:
     """Per document: ``n_shingles``, ``set_hash`` (equal for equal sets), ``posts`` (the keys
-    under which to post it) and ``signature``: two bytes of each posted coordinate, one of the others."""
+    under which to post it) and ``signature``: one byte of each coordinate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,10 +81,7 @@ def signatures(docs: DataFrame, id_col: str, text: str, size: int) -> DataFrame:
                         lows[full, k] = np.minimum.reduceat(grams * _FACTORS[k] + _SHIFTS[k], heads)
                     sums[0, full] = np.add.reduceat(grams, heads)
                     sums[1, full] = np.bitwise_xor.reduceat(mix(grams), heads)
-                mixed = mix(lows)
-                marks = np.hstack(
-                    [mixed[:, :POSTED].astype(np.uint16).view(np.uint8), mixed[:, POSTED:].astype(np.uint8)]
-                )
+                marks = mix(lows).astype(np.uint8)
                 posts = mix(lows[:, :POSTED] + np.arange(POSTED, dtype=np.uint64) * _FACTORS[0])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -141,16 +138,16 @@ def _linked(key: str, nearness: Callable[[pa.Table], Callable[[int, bool], np.nd
 
 
 def _agreeing(rows: pa.Table) -> Callable[[int, bool], np.ndarray]:
-    """Near are documents whose signatures agree on at least ``AGREE`` coordinates."""
-    coordinate = rows["coordinate"][0].as_py()
+    """Near are documents whose signatures agree on at least ``AGREE`` coordinates.
+
+    A pair with one of its ``earlier`` posts in common has met there.
+    """
     marks = fixed_width(rows["signature"], np.uint8)
-    prefix = np.ascontiguousarray(marks[:, : 2 * POSTED]).view(np.uint16)
-    rest = marks[:, 2 * POSTED :]
+    earlier = only_array(rows["earlier"]).flatten().to_numpy().reshape(len(rows), rows["coordinate"][0].as_py())
 
     def near(row: int, again: bool) -> np.ndarray:
-        same = prefix == prefix[row]
-        found = same.sum(axis=1) + (rest == rest[row]).sum(axis=1) >= AGREE
-        return found if again else found & ~same[:, :coordinate].any(axis=1)  # else they met before
+        found = (marks == marks[row]).sum(axis=1) >= AGREE
+        return found if again else found & ~(earlier == earlier[row]).any(axis=1)
 
     return near
 
@@ -197,7 +194,9 @@ def near_duplicates(
     single = (
         usable.join(classes, ["set_hash", "n_shingles"])
         .filter("id = rep")
-        .select("id", "signature", F.posexplode("posts").alias("coordinate", "post"))
+        .select("id", "signature", "posts", F.posexplode("posts").alias("coordinate", "post"))
+        .withColumn("earlier", F.slice("posts", F.lit(1), F.col("coordinate")))
+        .drop("posts")
     )
     agreeing = _linked("post", _agreeing)
     first = together(beside_first(single, "post", "id", SIGNATURES_PER_BLOCK), "post")

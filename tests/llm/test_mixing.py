@@ -51,6 +51,27 @@ def test_sample_meets_every_target(spark):
     assert mixed.filter("sampled <> (copies > 0)").count() == 0
 
 
+def test_given_targets_are_met(spark):
+    """Made-up documents with topics of their own; one source has no target, one target has no source."""
+    rows = [(i, f"word{i} " * 40, "es" if i % 5 else "en", "abc"[i % 3]) for i in range(6000)]
+    docs = text_rows(spark, rows)
+    sources = [("a", 30.0), ("b", 10.0), ("gone", 60.0), ("b", None)]
+    targets = {
+        "source": spark.createDataFrame(sources, "source string, target double"),
+        "topic": spark.createDataFrame([("odd", 0.2), ("even", 0.8)], "topic string, target double"),
+    }
+    topic = F.when(F.col("doc_id") % 2 == 0, "even").otherwise("odd")
+    mixed = mixing.mix(docs, topic=topic, targets=targets).withColumn("taken", F.col("tokens") * F.col("copies")).cache()
+    total = mixed.agg(F.sum("taken")).first()[0]
+    for margin, wanted in {"source": {"a": 0.75, "b": 0.25, "c": 0}, "topic": {"odd": 0.2, "even": 0.8}}.items():
+        found = {row[0]: row[1] / total for row in mixed.groupBy(margin).agg(F.sum("taken")).collect()}
+        assert found == pytest.approx(wanted, abs=0.02)
+    with pytest.raises(ValueError, match="has any tokens"):
+        mixing.mix(docs, targets={"source": targets["source"].filter("source = 'gone'")})
+    with pytest.raises(ValueError, match="none of"):
+        mixing.mix(docs, targets={"author": targets["source"]})
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = mixing.mix(odd_docs).collect()
     assert len(rows) == odd_docs.count()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tarmac.llm import near_duplicates, pairing
@@ -56,6 +57,15 @@ def test_group_larger_than_a_block(spark, monkeypatch):
     check(text_rows(spark, rows))
 
 
+def test_pairs_are_skipped_only_where_they_share_an_earlier_post():
+    """Equal signatures don't show that two documents met before; only equal posts do."""
+    earlier = [[5, 8], [6, 9], [5, 9]]
+    rows = {"signature": [bytes(near_duplicates.COORDINATES)] * 3, "coordinate": [2] * 3, "earlier": earlier}
+    near = near_duplicates._agreeing(pa.table(rows))
+    assert near(0, False).tolist() == [False, True, False]
+    assert near(0, True).tolist() == [True] * 3
+
+
 def test_members_far_from_the_first_still_meet(spark):
     """Every pair of items meets in a unit, unless neither is apart; none meets in two units twice."""
     items = spark.createDataFrame([(1, i) for i in range(50)] + [(2, i) for i in range(9)], "key int, id bigint")
