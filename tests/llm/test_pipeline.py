@@ -42,6 +42,14 @@ def test_documents_without_any_label_stay(spark):
     assert sorted(row["doc_id"] for row in STAGES["language"](spark, docs, "").collect()) == [0, 4]
 
 
+def test_different_texts_under_one_id_stay(spark):
+    """Made-up texts, two of them under the same id and one of these twice."""
+    one, other, third = (" ".join(f"{part}{i}" for i in range(30)) for part in "abc")
+    rows = [(1, one, "en", "a"), (1, other, "en", "a"), (1, other, "en", "b"), (2, third, "en", "a")]
+    kept = STAGES["near duplicates"](spark, text_rows(spark, rows), "").collect()
+    assert sorted((row["doc_id"], row["text"]) for row in kept) == [(1, one), (1, other), (2, third)]
+
+
 def test_cut_texts_keep_their_layout(spark):
     """Made-up texts that repeat a passage at their beginning, in the middle and at their end."""
     passage = "one two three\nfour five six seven eight nine ten eleven twelve thirteen fourteen"
