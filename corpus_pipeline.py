@@ -39,12 +39,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once; rows without an id stay."""
+    """The document with the smallest id of each near-duplicate group; rows without an id stay.
+
+    Where rows share an id, each different text stays once.
+    """
     found = near_duplicates.near_duplicates(docs)
     gone = found.filter("not kept").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    named = kept.filter("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.union(kept.filter("doc_id is null"))
+    kept = set_aside(docs).join(gone, "doc_id", "left_anti")
+    named = kept.filter("doc_id is not null").withColumn("digest", F.sha2(F.col("text").cast("binary"), 256))
+    single = named.dropDuplicates(["doc_id", "digest"]).select(*kept.columns)
+    return restored(single.union(kept.select(*single.columns).filter("doc_id is null")), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
