api_landing_reconciliation: shuffle each current reading once, not with a second copy to rank it by

Symptom: The query shuffled 172 MB for 0.03 GB of input, 130 MB of it to pick the current reading of each site, day and slot.
Evidence: Each shuffled reading held its values and, beside them, nearly all of them again as the rank that readings are compared by.
Fix: A keyed table whose order is given as column names compares the rows as they are; readings equal in those columns are now told apart by their other values, not by which came last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 832 -> 804 s, shuffle 1.95 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 3497 -> 3190 s, shuffle 12.21 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.70 GB, longest task 64 -> 57 s, peak JVM execution memory of a task 805 -> 639 MB; with hot keys, at 1 GB of input CPU 802 -> 738 s, shuffle 1.70 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.util import quote
-from tarmac.plans.readings import CLEAN_COLUMNS, clean_readings_sql, prepare_reports
+from tarmac.plans.readings import CLEAN_BANDS, CLEAN_COLUMNS, clean_readings_sql, prepare_reports
 from tarmac.session import new_work_dir
 from tarmac.streaming.keyed import KeyedTable
 from tarmac.streaming.incremental import publish_batch, read_published, run_available, stream_table
@@ -131,10 +131,8 @@ def current_readings(
     this table, so readings sent again count once and raw text is parsed once, when it lands.
     """
     out = out_dir or new_work_dir(spark, "current-readings")
-    names = [quote(c) for c in CLEAN_COLUMNS[3:10]]
-    current = KeyedTable(
-        spark, f"{out}/table", CURRENT, CURRENT_KEY, [F.col("ingested_at"), F.col("TotalVolume"), *map(F.col, names)]
-    )
+    order = ["ingested_at", "TotalVolume", *CLEAN_BANDS, "Avgmph"]
+    current = KeyedTable(spark, f"{out}/table", CURRENT, CURRENT_KEY, order)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         clean = prepare_reports(batch, keep=["ingested_at"]).withColumn("SiteName", F.trim("SiteName"))

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.streaming.keyed import KeyedTable
 
 SCHEMA = "k int, at int, v string"
 
 
-def table(spark, tmp_path, **options):
-    return KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["k"], [F.col("at")], **options)
+def table(spark, tmp_path, order=None, **options):
+    return KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["k"], order or [F.col("at")], **options)
+
+
+def shuffled_values(best) -> int:
+    """How many values a row has on its way through the shuffle, those in structs counted one by one."""
+    plan = best._jdf.queryExecution().sparkPlan()
+    while "partial_" not in plan.simpleString(1000):
+        plan = plan.children().head()
+
+    def values(kind) -> int:
+        return sum(values(field.dataType) for field in kind) if isinstance(kind, StructType) else 1
+
+    return values(StructType.fromJson(json.loads(plan.schema().json())))
 
 
 def batches(count: int, size: int):
@@ -23,9 +37,10 @@ def batches(count: int, size: int):
     return [[(draw.randrange(60), stamps.pop(), f"b{b}") for _ in range(size)] for b in range(count)]
 
 
+@pytest.mark.parametrize("order", [None, ["at"]])
 @pytest.mark.parametrize("first", [False, True])
-def test_table_has_the_best_row_of_each_key_after_every_batch(spark, tmp_path, first):
-    kept = table(spark, tmp_path, first=first)
+def test_table_has_the_best_row_of_each_key_after_every_batch(spark, tmp_path, first, order):
+    kept = table(spark, tmp_path, order, first=first)
     assert kept.read().count() == 0
     best = {}
     for batch_id, rows in enumerate(batches(7, 12)):
@@ -72,3 +87,17 @@ def test_copies_are_not_published_again(spark, tmp_path):
     kept.publish(spark.createDataFrame([(k, 6, "copy") for k in range(20)] + [(3, 4, "earlier"), (99, 9, "new")], SCHEMA), 1, only_news=True)
     later = kept._later(kept._merged(), None)
     assert sorted(map(tuple, later.collect())) == [(3, 4, "earlier"), (99, 9, "new")]
+
+
+def test_rows_ranked_by_columns_are_shuffled_once(spark, tmp_path):
+    kept = table(spark, tmp_path, ["at"])
+    assert shuffled_values(kept.best(spark.createDataFrame([(1, 1, "a")], SCHEMA))) == 3
+
+
+def test_equal_ranks_are_decided_by_the_other_values_and_missing_ranks_come_first(spark, tmp_path):
+    kept = table(spark, tmp_path, ["at"])
+    rows = [(1, 5, "a"), (1, 5, "c"), (1, 5, "b"), (1, 5, None), (2, None, "z"), (2, 0, None), (3, None, None), (None, 1, "n"), (None, 2, "m")]
+    want = {(1, 5, "c"), (2, 0, None), (3, None, None), (None, 2, "m")}
+    for some in (rows, rows[::-1], rows + rows):
+        found = [tuple(r) for r in kept.best(spark.createDataFrame(some, SCHEMA)).collect()]
+        assert len(found) == len(want) and set(found) == want
