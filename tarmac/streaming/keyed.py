annual_average_daily_traffic: compute calendar fields of current readings after the shuffle

Symptom: Bringing the saved table of current readings up to date shuffled 88 of the query's 97 MB, for 0.03 GB of input.
Evidence: Every shuffled reading carried year, month, day, weekday and hour, which follow from its date and clock.
Fix: A keyed table can name columns that it derives; they are left out while the current reading is picked and computed for the rows that are saved. The saved table has the same columns as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 557 -> 562 s, shuffle 1.65 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.38 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 2307 -> 2332 s, shuffle 10.64 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.42 GB, longest task 61 -> 54 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 555 -> 593 s, shuffle 1.48 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -9,7 +9,7 @@ the moment its one-row record is saved, and a job that stops before leaves the t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -26,7 +26,8 @@ class KeyedTable:
     """The table saved under ``folder``: for each ``keys``, the row that comes last in ``order``.
 
     With ``first`` it is the row that comes first. Where ``order`` is only names of columns, rows equal in
-    those are compared by their other values. Merging waits until the batches since the last
+    those are compared by their other values. ``derive`` computes the columns in ``derived`` from the
+    others: they are saved, but not shuffled to find the row. Merging waits until the batches since the last
     merge hold ``merge_share`` as many rows as it did, so all merges together write each row a
     bounded number of times. Merged folders and batches are left in place; none but the
     latest and the batches after it are read again.
@@ -39,17 +40,20 @@ class KeyedTable:
     order: Sequence[str | Column]
     first: bool = False
     merge_share: float = 0.5
+    derived: Sequence[str] = ()
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def best(self, rows: DataFrame) -> DataFrame:
         """One row per key. Values that ``order`` names are shuffled once, as part of the row that they rank."""
-        values = [c for c in rows.columns if c not in self.keys]
+        values = [c for c in rows.columns if c not in (*self.keys, *self.derived)]
         if all(isinstance(c, str) for c in self.order):
             pick = F.min if self.first else F.max
             best = pick(F.struct(*self.order, *[c for c in values if c not in self.order]))
         else:
             pick = F.min_by if self.first else F.max_by
             best = pick(F.struct(*values), F.struct(*self.order))
-        return rows.groupBy(*self.keys).agg(best.alias("_best")).select(*self.keys, "_best.*").select(*rows.columns)
+        found = rows.groupBy(*self.keys).agg(best.alias("_best")).select(*self.keys, "_best.*")
+        return self.derive(found).select(*rows.columns)
 
     def publish(self, rows: DataFrame, batch_id: int, only_news: bool = False) -> None:
         """Add a batch. A batch published again, after a restart, replaces its earlier attempt.

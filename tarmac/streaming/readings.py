@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.calendar import expand_calendar
 from tarmac.functions.util import quote
 from tarmac.plans.readings import CLEAN_BANDS, CLEAN_COLUMNS, clean_readings_sql, prepare_reports
 from tarmac.session import new_work_dir
@@ -132,7 +133,15 @@ def current_readings(
     """
     out = out_dir or new_work_dir(spark, "current-readings")
     order = ["ingested_at", "TotalVolume", *CLEAN_BANDS, "Avgmph"]
-    current = KeyedTable(spark, f"{out}/table", CURRENT, CURRENT_KEY, order)
+    current = KeyedTable(
+        spark,
+        f"{out}/table",
+        CURRENT,
+        CURRENT_KEY,
+        order,
+        derived=CLEAN_COLUMNS[10:],
+        derive=lambda rows: expand_calendar(rows, "ReportDate", "TimePeriodEnding"),
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         clean = prepare_reports(batch, keep=["ingested_at"]).withColumn("SiteName", F.trim("SiteName"))

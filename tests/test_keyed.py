@@ -101,3 +101,15 @@ def test_equal_ranks_are_decided_by_the_other_values_and_missing_ranks_come_firs
     for some in (rows, rows[::-1], rows + rows):
         found = [tuple(r) for r in kept.best(spark.createDataFrame(some, SCHEMA)).collect()]
         assert len(found) == len(want) and set(found) == want
+
+
+def test_derived_columns_are_saved_but_not_shuffled(spark, tmp_path):
+    schema = f"{SCHEMA}, size int"
+    sized = {"derived": ["size"], "derive": lambda rows: rows.withColumn("size", F.length("v"))}
+    kept = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], ["at"], **sized)
+    first = spark.createDataFrame([(1, 1, "a", 1), (1, 2, "bb", 2), (2, 1, None, None)], schema)
+    assert shuffled_values(kept.best(first)) == 3
+    kept.publish(first, 0)
+    kept.publish(spark.createDataFrame([(2, 2, "ccc", 3), (1, 0, "dddd", 4)], schema), 1)
+    assert sorted(map(tuple, kept.read().collect())) == [(1, 2, "bb", 2), (2, 2, "ccc", 3)]
+    assert spark.read.parquet(kept._merged().folder).columns == ["k", "at", "v", "size"]
