api_landing_reconciliation: leave out landed readings outside the fetched periods before shuffling

Symptom: The query shuffled every landed reading once more to find those of the few days that were fetched; with 20,368,100 landed rows that was 238 of 1,022 MB.
Evidence: The join by site and day dealt out all 18,399,730 current readings; 294,523 rows, most of them fetched ones, went on from it.
Fix: Landed readings are first narrowed to their site's first to last fetched day. That takes one row per site, which is broadcast after its size was checked; if it is too large, the step is left out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 832 -> 804 s, shuffle 1.95 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 3497 -> 3190 s, shuffle 12.21 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.70 GB, longest task 64 -> 57 s, peak JVM execution memory of a task 805 -> 639 MB; with hot keys, at 1 GB of input CPU 802 -> 738 s, shuffle 1.70 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.intervals import open_ranges
+from tarmac.operators.lookups import DEFAULT_BROADCAST_BYTES, size_in_bytes
 from tarmac.plans.ingest import api_readings_prepare
 from tarmac.plans.readings import clean_readings
 from tarmac.plans.sites import site_directory
@@ -42,16 +43,32 @@ def api_backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_requests(site_directory(spark, tables_dir), clean_readings(spark, tables_dir), requests)
 
 
+def within_fetched_periods(landed: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The landed readings from the first to the last fetched day of their site; other sites are left out.
+
+    The periods have one row per site, however many readings there are, so they are broadcast and no
+    reading is shuffled. Should they be too large for that after all, every landed reading is returned.
+    """
+    first, last = F.min("report_date").alias("_first"), F.max("report_date").alias("_last")
+    periods = materialize(fetched.groupBy(F.col("site").alias("_site")).agg(first, last))
+    if size_in_bytes(periods) > DEFAULT_BROADCAST_BYTES:
+        return landed
+    inside = (F.col("site") == F.col("_site")) & F.col("report_date").between(F.col("_first"), F.col("_last"))
+    return landed.join(F.broadcast(periods), inside, "left_semi")
+
+
 def reconciled(fetched: DataFrame, landed: DataFrame) -> DataFrame:
     """Per site and day with fetched readings, how many slots either side has and whether volumes agree.
 
     Both have ``site, report_date, slot, volume``. ``fetched`` may have a slot several times; it is
     equal when one of its volumes is the landed one. ``landed`` has each slot once. Both sides are
-    aggregated together, by slot and then by day, so no join meets a busy site's readings.
+    aggregated together, by slot and then by day, so no join meets a busy site's readings. Landed readings
+    far from any fetched day are left out before the rest are shuffled.
     """
     asked = fetched.select("site", "report_date").distinct()
+    near = within_fetched_periods(landed, fetched)
     sides = fetched.withColumn("landed", F.lit(False)).unionByName(
-        landed.join(asked, ["site", "report_date"], "left_semi").withColumn("landed", F.lit(True))
+        near.join(asked, ["site", "report_date"], "left_semi").withColumn("landed", F.lit(True))
     )
     slots = sides.groupBy("site", "report_date", "slot").agg(
         F.collect_set(F.when(~F.col("landed"), F.col("volume"))).alias("fetched"),

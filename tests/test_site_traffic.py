@@ -107,3 +107,23 @@ def test_reconciliation_equals_a_plain_comparison(spark, folder):
     assert_same_rows(got, [(*day, *counts) for day, counts in want.items()])
     sums = got.selectExpr("sum(api_only + equal + different)").first()[0] or 0
     assert sums == len(fetched)
+
+
+def test_landed_readings_far_from_fetched_days_are_left_out_before_the_shuffle(spark, monkeypatch):
+    schema = "site string, report_date date, slot int, volume int"
+    day = [dt.date(2020, 6, n) for n in range(1, 8)]
+    fetched = [("s", day[1], 0, 5), ("s", day[1], 0, 6), ("s", day[1], 1, 7), ("s", day[5], 0, None), ("t", day[3], 2, 1), (None, day[3], 0, 1), ("u", None, 0, 1)]
+    landed = [("s", d, slot, 6) for d in day for slot in (0, 2)] + [("t", day[2], 2, 1), ("t", None, 2, 1), ("v", day[1], 0, 5), (None, day[3], 0, 1), ("u", day[0], 0, 1)]
+    fetched, landed = spark.createDataFrame(fetched, schema), spark.createDataFrame(landed, schema)
+    near = api_coverage.within_fetched_periods(landed, fetched)
+    assert_same_rows(near, [("s", d, slot, 6) for d in day[1:6] for slot in (0, 2)])
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    want = [
+        ("s", day[1], 1, 1, 1, 0), ("s", day[5], 0, 2, 0, 0), ("t", day[3], 1, 0, 0, 0),
+        (None, day[3], 1, 0, 0, 0), ("u", None, 1, 0, 0, 0),
+    ]
+    assert_same_rows(api_coverage.reconciled(fetched, landed), want)
+    monkeypatch.setattr(api_coverage, "DEFAULT_BROADCAST_BYTES", 0)
+    assert api_coverage.within_fetched_periods(landed, fetched) is landed
+    assert_same_rows(api_coverage.reconciled(fetched, landed), want)
